@@ -1,10 +1,12 @@
-"""Column expressions that decode a reading held as a VARIANT object.
+"""Typed readings out of a VARIANT object, with exact JSON-type checks.
 
 A reading is valid when its identifiers are JSON strings of at most 15
 characters, its timestamp is ``y-M-d H:m:s`` text naming a real UTC time, and
-each metric is a JSON number.  These checks run JVM-side on the parsed
-VARIANT, so the JSON type of every member is known exactly: a quoted number or
-a boolean is not a metric.
+each metric is a JSON number (a quoted number or a boolean is not).
+
+The object is examined with two calls per row: ``schema_of_variant`` gives
+the JSON type of every member at once, and one cast to a struct extracts all
+ten values.  Both run JVM-side.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from enginewatch.config import MAX_ID_LENGTH, METRICS
 
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_NUMBER = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
 # Python's strptime("%Y-%m-%d %H:%M:%S") grammar: four-digit year, one or two
 # digit fields, whitespace between date and time, nothing else.
@@ -23,78 +25,82 @@ _TIME_TEXT = (
     r"(2[0-3]|[01]\d|\d):([0-5]\d|\d):([0-5]\d|\d)$"
 )
 
+READING_STRUCT = (
+    "struct<factory_id: string, engine_id: string, timestamp: string, "
+    + ", ".join(f"{m}: double" for m in METRICS)
+    + ">"
+)
 
-def member(obj: Column, name: str) -> Column:
-    """The member ``name`` of a VARIANT object, as a VARIANT (null if absent)."""
-    return F.try_variant_get(obj, f"$.{name}", "variant")
-
-
-def json_type(value: Column) -> Column:
-    """Type name of a VARIANT value: STRING, BIGINT, DOUBLE, OBJECT<...>, VOID..."""
-    return F.schema_of_variant(value)
-
-
-def is_string(value: Column) -> Column:
-    return F.coalesce(json_type(value) == F.lit("STRING"), F.lit(False))
-
-
-def is_number(value: Column) -> Column:
-    return F.coalesce(json_type(value).rlike(_NUMERIC_TYPES), F.lit(False))
-
-
-def is_object(value: Column) -> Column:
-    return F.coalesce(json_type(value).startswith("OBJECT"), F.lit(False))
 
+def object_schema(obj: Column) -> Column:
+    """Type description of a VARIANT object, e.g. OBJECT<a: BIGINT, b: STRING>."""
+    return F.schema_of_variant(obj)
 
-def as_string(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
 
+def member_has_type(schema: Column, name: str, type_pattern: str) -> Column:
+    """Whether the top-level member ``name`` has a JSON type matching the pattern.
 
-def as_double(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "double")
+    Members appear as ``name: TYPE`` after ``<`` or ``, `` at the top level;
+    nested members are deeper inside ``<...>`` and are skipped by requiring
+    the top level's delimiters around a type with no nesting.
+    """
+    pattern = rf"^OBJECT<(.*, )?{name}: {type_pattern}(, .*)?>$"
+    return F.coalesce(schema.rlike(pattern), F.lit(False))
 
 
-def valid_id(value: Column) -> Column:
-    return is_string(value) & (F.length(as_string(value)) <= MAX_ID_LENGTH)
+def extract(obj: Column) -> Column:
+    """All ten reading members as one struct (strings and doubles)."""
+    return F.try_variant_get(obj, "$", READING_STRUCT)
 
 
 def parse_reading_time(text: Column) -> Column:
     """UTC instant of ``y-M-d H:m:s`` text; null for any other text or an
     impossible date.  Independent of the session time zone."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME_TEXT, i).cast("int")
 
     ok = text.rlike(_TIME_TEXT)
-    ts = F.try_make_timestamp(
-        part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"), F.lit("UTC")
-    )
+    single_spaced = F.regexp_replace(text, r"[ \t\n\r\f\x0B]+", " ")
+    ts = F.try_to_timestamp(F.concat(single_spaced, F.lit(" Z")), F.lit("yyyy-M-d H:m:s X"))
     return F.when(ok, ts)
 
 
-def reading_columns(obj: Column) -> list[Column]:
-    """The ten typed reading columns of a VARIANT object (values not checked)."""
-    cols = [
-        as_string(member(obj, "factory_id")).alias("factory_id"),
-        as_string(member(obj, "engine_id")).alias("engine_id"),
-        parse_reading_time(as_string(member(obj, "timestamp"))).alias("timestamp"),
+def reading_columns(values: Column) -> list[Column]:
+    """The ten typed reading columns from the extracted struct."""
+    return [
+        values["factory_id"].alias("factory_id"),
+        values["engine_id"].alias("engine_id"),
+        parse_reading_time(values["timestamp"]).alias("timestamp"),
+        *[values[m].alias(m) for m in METRICS],
     ]
-    cols += [as_double(member(obj, m)).alias(m) for m in METRICS]
-    return cols
-
 
-def reading_reason(obj: Column) -> Column:
-    """First failing reading check of a VARIANT object, or null when it is valid.
 
-    Order: bad_id, bad_timestamp, bad_metric.
-    """
-    ids_ok = valid_id(member(obj, "factory_id")) & valid_id(member(obj, "engine_id"))
-    ts = member(obj, "timestamp")
-    ts_ok = is_string(ts) & parse_reading_time(as_string(ts)).isNotNull()
+def reading_reason(schema: Column, values: Column) -> Column:
+    """First failing check, or null when valid: bad_id, bad_timestamp, bad_metric."""
+    ids_ok = (
+        member_has_type(schema, "factory_id", "STRING")
+        & member_has_type(schema, "engine_id", "STRING")
+        & (F.length(values["factory_id"]) <= MAX_ID_LENGTH)
+        & (F.length(values["engine_id"]) <= MAX_ID_LENGTH)
+    )
+    ts_ok = member_has_type(schema, "timestamp", "STRING") & parse_reading_time(
+        values["timestamp"]
+    ).isNotNull()
     metrics_ok = F.lit(True)
     for m in METRICS:
-        metrics_ok = metrics_ok & is_number(member(obj, m))
+        metrics_ok = metrics_ok & member_has_type(schema, m, _NUMBER)
     return (
-        F.when(~ids_ok, F.lit("bad_id"))
-        .when(~ts_ok, F.lit("bad_timestamp"))
+        F.when(~F.coalesce(ids_ok, F.lit(False)), F.lit("bad_id"))
+        .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_timestamp"))
         .when(~metrics_ok, F.lit("bad_metric"))
     )
+
+
+def is_string_value(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
+
+
+def is_object_value(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def as_string(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")

@@ -33,10 +33,10 @@ def inner_object(text: Column) -> Column:
     JSON object; a singly encoded object fails.
     """
     outer = F.try_parse_json(text)
-    outer_ok = R.is_string(outer) & text.rlike(_QUOTED)
+    outer_ok = R.is_string_value(outer) & text.rlike(_QUOTED)
     content = R.as_string(outer)
     inner = F.try_parse_json(content)
-    inner_ok = R.is_object(inner) & content.rlike(_BRACED)
+    inner_ok = R.is_object_value(inner) & content.rlike(_BRACED)
     return F.when(outer_ok & inner_ok, inner)
 
 
@@ -50,17 +50,19 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     # The parsed object is referenced by every check and every column.  A
     # one-element generator materialises it once per row; a plain projection
     # would be inlined by the optimizer into each reference and re-parse the
-    # JSON some thirty times.
+    # JSON many times.
     parsed = F.array(F.struct(text.alias("_text"), inner_object(text).alias("_obj")))
     staged = messages.select("*", F.inline(parsed))
     obj = F.col("_obj")
+    examined = F.array(F.struct(R.object_schema(obj).alias("_schema"), R.extract(obj).alias("_vals")))
+    staged = staged.select("*", F.inline(examined))
     reason = (
         F.when(F.col("_text").isNull(), F.lit("not_utf8"))
         .when(obj.isNull(), F.lit("not_json"))
-        .otherwise(R.reading_reason(obj))
+        .otherwise(R.reading_reason(F.col("_schema"), F.col("_vals")))
     )
-    decoded = staged.select("*", reason.alias("reason"), *R.reading_columns(obj))
-    return decoded.drop("_text", "_obj")
+    decoded = staged.select("*", reason.alias("reason"), *R.reading_columns(F.col("_vals")))
+    return decoded.drop("_text", "_obj", "_schema", "_vals")
 
 
 def accepted_readings(messages: DataFrame, value_col: str = "value") -> DataFrame:

@@ -36,6 +36,19 @@ def read_topics(
     df = read_table(spark, tables_dir, "broker_messages")
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
+    return spread(spark, df)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Decoding messages is CPU-bound JSON work.  A log landed as a few large
+    row groups would otherwise decode on a few cores; a large log already has
+    many splits and is left alone, so no shuffle is added at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
