@@ -140,6 +140,7 @@ def flag_late(
     key: str = "engine_id",
     delay_s: int = LATENESS_SECONDS,
     arrival: Sequence[str] = ARRIVAL_ORDER,
+    segment: Column | None = None,
     segment_s: int = 3600,
 ) -> DataFrame:
     """Per-key event clock: add ``key_clock`` and ``late``.
@@ -148,34 +149,23 @@ def flag_late(
     that arrived strictly earlier, minus the delay (null for a key's first
     reading); a reading is late when its timestamp is before the clock.
 
-    The running maximum is a prefix scan over arrival order.  It is split by
-    arrival time into segments of ``segment_s`` seconds so that one hot key
-    is spread over many tasks:
-
-    1. per (key, segment): the segment's greatest timestamp (partial
-       aggregate, one small row per segment);
-    2. per key, over those small rows: the maximum of all earlier segments;
-    3. per (key, segment): the running maximum within the segment, combined
-       with the carry from step 2.
-
-    The first column of ``arrival`` must be a timestamp that orders arrival.
+    The running maximum is a segmented scan (see ``scans.running_max``): the
+    arrival order is cut into time segments, so a hot key is spread over
+    many tasks and only one small row per key and segment crosses between
+    them.  ``segment`` must not decrease along ``arrival``; by default it
+    buckets the first arrival column, a broker timestamp, by ``segment_s``.
     """
+    from enginewatch.operators import scans
+
     arrival = list(arrival)
-    seg = F.floor(F.unix_micros(F.col(arrival[0])) / F.lit(segment_s * _MICROS)).cast("bigint")
-    df = readings.withColumn("_seg", seg)
-    per_seg = df.groupBy(key, "_seg").agg(F.max("timestamp").alias("_seg_max"))
-    earlier = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_seg.select(key, "_seg", F.max("_seg_max").over(earlier).alias("_carry"))
-    within = (
-        Window.partitionBy(key, "_seg")
-        .orderBy(*[F.col(c) for c in arrival])
-        .rowsBetween(Window.unboundedPreceding, -1)
+    if segment is None:
+        segment = scans.time_segment(F.col(arrival[0]), segment_s)
+    prev_max = scans.running_max(
+        readings, keys=(key,), order=arrival, value="timestamp", segment=segment,
+        out="_prev_max", inclusive=False,
     )
-    joined = df.join(carry, on=[key, "_seg"], how="left")
-    prev_max = F.greatest(F.col("_carry"), F.max("timestamp").over(within))
-    clock = prev_max - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
-    out = joined.withColumn("key_clock", clock)
-    out = out.withColumn(
+    clock = F.col("_prev_max") - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
+    out = prev_max.withColumn("key_clock", clock).drop("_prev_max")
+    return out.withColumn(
         "late", F.coalesce(F.col("timestamp") < F.col("key_clock"), F.lit(False))
     )
-    return out.drop("_seg", "_carry")
