@@ -138,8 +138,8 @@ def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60
 
     A watermark on broker time closes each minute once, in append mode.
     When the input is drained, the minutes still open are closed by one
-    final batch step over exactly those minutes, so every minute is emitted
-    once.
+    final batch step over exactly those minutes (the ones ending after the
+    final watermark), so every minute is emitted once.
     """
     out_dir = session.fresh_dir(spark, "topic-traffic")
     stream = topic_stream(spark, tables_dir, None)
@@ -156,19 +156,20 @@ def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60
     )
     q = (
         windowed.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{out_dir}/traffic")
+        .option("path", f"{out_dir}/traffic/closed_by_watermark")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/traffic")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    emitted = spark.read.parquet(f"{out_dir}/traffic")
+    emitted = spark.read.parquet(f"{out_dir}/traffic/closed_by_watermark")
     messages = spark.read.parquet(table_path(tables_dir, "broker_messages"))
     progress = q.lastProgress or {}
     watermark = (progress.get("eventTime") or {}).get("watermark")
     if watermark:
         # Minutes ending after the watermark were not emitted by the stream.
-        open_after = F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 1 MINUTE")
+        mark = F.to_timestamp(F.lit(watermark), "yyyy-MM-dd'T'HH:mm:ss.SSSX")
+        open_after = mark - F.expr("INTERVAL 1 MINUTE")
         messages = messages.where(F.col("msg_timestamp") > open_after)
     remaining = (
         acceptance(messages)
@@ -178,9 +179,12 @@ def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60
         .withColumn("rejected", F.col("messages") - F.col("accepted"))
         .join(emitted.select("topic", "minute"), on=["topic", "minute"], how="left_anti")
     )
-    remaining.write.mode("append").parquet(f"{out_dir}/traffic")
-    return spark.read.parquet(f"{out_dir}/traffic").select(
-        "topic", "minute", "messages", "accepted", "rejected"
+    # The stream's folder is owned by its file sink (only files in the sink's
+    # log are part of it), so minutes closed at end of input get their own.
+    remaining.write.mode("errorifexists").parquet(f"{out_dir}/traffic/closed_at_end")
+    cols = ("topic", "minute", "messages", "accepted", "rejected")
+    return emitted.select(*cols).unionByName(
+        spark.read.parquet(f"{out_dir}/traffic/closed_at_end").select(*cols)
     )
 
 
