@@ -4,9 +4,9 @@ A reading is valid when its identifiers are JSON strings of at most 15
 characters, its timestamp is ``y-M-d H:m:s`` text naming a real UTC time, and
 each metric is a JSON number (a quoted number or a boolean is not).
 
-The object is examined with two calls per row: ``schema_of_variant`` gives
-the JSON type of every member at once, and one cast to a struct extracts all
-ten values.  Both run JVM-side.
+The object is examined once per row: the JSON type of each of the ten
+members (``schema_of_variant`` of the member, a short type name) and one
+cast to a struct that extracts all ten values.  Everything runs JVM-side.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from enginewatch.config import MAX_ID_LENGTH, METRICS
 
-_NUMBER = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
-
 # Python's strptime("%Y-%m-%d %H:%M:%S") grammar: four-digit year, one or two
 # digit fields, whitespace between date and time, nothing else.
 _TIME_TEXT = (
@@ -32,20 +30,26 @@ READING_STRUCT = (
 )
 
 
-def object_schema(obj: Column) -> Column:
-    """Type description of a VARIANT object, e.g. OBJECT<a: BIGINT, b: STRING>."""
-    return F.schema_of_variant(obj)
+_READING_MEMBERS = ("factory_id", "engine_id", "timestamp") + METRICS
+_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def member_has_type(schema: Column, name: str, type_pattern: str) -> Column:
-    """Whether the top-level member ``name`` has a JSON type matching the pattern.
+def member_types(obj: Column) -> Column:
+    """Struct of the JSON type names of the ten reading members of a VARIANT
+    object (STRING, BIGINT, DECIMAL(5,2), DOUBLE, BOOLEAN, VOID for null,
+    OBJECT<...>, ARRAY<...>; null when the member is absent)."""
+    return F.struct(*[
+        F.schema_of_variant(F.try_variant_get(obj, f"$.{m}", "variant")).alias(m)
+        for m in _READING_MEMBERS
+    ])
+
+
+def is_string_type(type_name: Column) -> Column:
+    return F.coalesce(type_name == F.lit("STRING"), F.lit(False))
 
-    Members appear as ``name: TYPE`` after ``<`` or ``, `` at the top level;
-    nested members are deeper inside ``<...>`` and are skipped by requiring
-    the top level's delimiters around a type with no nesting.
-    """
-    pattern = rf"^OBJECT<(.*, )?{name}: {type_pattern}(, .*)?>$"
-    return F.coalesce(schema.rlike(pattern), F.lit(False))
+
+def is_number_type(type_name: Column) -> Column:
+    return F.coalesce(type_name.isin(*_INTEGRAL) | type_name.startswith("DECIMAL("), F.lit(False))
 
 
 def extract(obj: Column) -> Column:
@@ -73,20 +77,20 @@ def reading_columns(values: Column) -> list[Column]:
     ]
 
 
-def reading_reason(schema: Column, values: Column) -> Column:
-    """First failing check, or null when valid: bad_id, bad_timestamp, bad_metric."""
+def reading_reason(types: Column, values: Column) -> Column:
+    """First failing check, or null when valid: bad_id, bad_timestamp, bad_metric.
+
+    ``types`` is the struct of ``member_types``; ``values`` that of ``extract``.
+    """
     ids_ok = (
-        member_has_type(schema, "factory_id", "STRING")
-        & member_has_type(schema, "engine_id", "STRING")
+        is_string_type(types["factory_id"]) & is_string_type(types["engine_id"])
         & (F.length(values["factory_id"]) <= MAX_ID_LENGTH)
         & (F.length(values["engine_id"]) <= MAX_ID_LENGTH)
     )
-    ts_ok = member_has_type(schema, "timestamp", "STRING") & parse_reading_time(
-        values["timestamp"]
-    ).isNotNull()
+    ts_ok = is_string_type(types["timestamp"]) & parse_reading_time(values["timestamp"]).isNotNull()
     metrics_ok = F.lit(True)
     for m in METRICS:
-        metrics_ok = metrics_ok & member_has_type(schema, m, _NUMBER)
+        metrics_ok = metrics_ok & is_number_type(types[m])
     return (
         F.when(~F.coalesce(ids_ok, F.lit(False)), F.lit("bad_id"))
         .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_timestamp"))

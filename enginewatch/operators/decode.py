@@ -54,7 +54,7 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = F.array(F.struct(text.alias("_text"), inner_object(text).alias("_obj")))
     staged = messages.select("*", F.inline(parsed))
     obj = F.col("_obj")
-    examined = F.array(F.struct(R.object_schema(obj).alias("_schema"), R.extract(obj).alias("_vals")))
+    examined = F.array(F.struct(R.member_types(obj).alias("_schema"), R.extract(obj).alias("_vals")))
     staged = staged.select("*", F.inline(examined))
     reason = (
         F.when(F.col("_text").isNull(), F.lit("not_utf8"))

@@ -134,7 +134,7 @@ def verified_but_unstorable(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = valid.select("line_id", "topic", F.inline(F.array(F.struct(
         F.try_parse_json(F.col("payload")).alias("_obj")))))
     examined = parsed.select("line_id", "topic", F.inline(F.array(F.struct(
-        R.object_schema(F.col("_obj")).alias("_schema"), R.extract(F.col("_obj")).alias("_vals")))))
+        R.member_types(F.col("_obj")).alias("_schema"), R.extract(F.col("_obj")).alias("_vals")))))
     reason = R.reading_reason(F.col("_schema"), F.col("_vals"))
     return examined.select("line_id", "topic", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -27,10 +27,17 @@ from enginewatch.streaming import batches, sources
 
 def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The broker log as a stream, restricted to ``topics`` (all when None).
+
+    Decoding is CPU-bound, and a landing folder may hold few large files per
+    micro-batch, so the batch is spread round-robin over the cluster's
+    cores before decoding.  (A Kafka source gets the same effect without a
+    shuffle from its ``minPartitions`` option.)
+    """
     df = sources.parquet_stream(spark, table_path(tables_dir, "broker_messages"), max_files_per_trigger)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def raw_consumer(spark: SparkSession, messages: DataFrame, out_dir: str,
