@@ -32,11 +32,13 @@ def inner_object(text: Column) -> Column:
     The outer text must be exactly one JSON string and its content exactly one
     JSON object; a singly encoded object fails.
     """
+    # Text that parses and is framed by quotes (braces) can only be a JSON
+    # string (object), so the frame checks replace a type inspection.
     outer = F.try_parse_json(text)
-    outer_ok = R.is_string_value(outer) & text.rlike(_QUOTED)
+    outer_ok = outer.isNotNull() & text.rlike(_QUOTED)
     content = R.as_string(outer)
     inner = F.try_parse_json(content)
-    inner_ok = R.is_object_value(inner) & content.rlike(_BRACED)
+    inner_ok = inner.isNotNull() & content.rlike(_BRACED)
     return F.when(outer_ok & inner_ok, inner)
 
 
