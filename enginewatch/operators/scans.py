@@ -24,6 +24,16 @@ def time_segment(ts: Column, segment_s: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(segment_s * _MICROS)).cast("bigint")
 
 
+def _by_segment(df: DataFrame, segment: Column, seg_keys: list[str]) -> DataFrame:
+    """Rows hash-partitioned by (key, segment).
+
+    The in-segment scan and the per-segment summary both need exactly this
+    distribution, so they share one exchange (Spark reuses it) and the
+    input, however costly to compute, is evaluated once.
+    """
+    return df.withColumn("_seg", segment).repartition(*[F.col(c) for c in seg_keys])
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],
@@ -39,7 +49,7 @@ def previous_row(
     """
     keys, order, values = list(keys), list(order), list(values)
     seg_keys = keys + ["_seg"]
-    data = df.withColumn("_seg", segment)
+    data = _by_segment(df, segment, seg_keys)
     row = F.struct(*[F.col(v) for v in values])
     ordering = F.struct(*[F.col(c) for c in order])
     in_seg = Window.partitionBy(*seg_keys).orderBy(*[F.col(c) for c in order])
@@ -70,7 +80,7 @@ def running_max(
     in ``order`` (``inclusive=False`` excludes the row itself)."""
     keys, order = list(keys), list(order)
     seg_keys = keys + ["_seg"]
-    data = df.withColumn("_seg", segment)
+    data = _by_segment(df, segment, seg_keys)
     seg_max = data.groupBy(*seg_keys).agg(F.max(value).alias("_seg_max"))
     earlier = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     carry = seg_max.select(*seg_keys, F.max("_seg_max").over(earlier).alias("_carry"))
