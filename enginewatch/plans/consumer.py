@@ -116,12 +116,21 @@ def minute_window_aggregates(spark: SparkSession, tables_dir: str,
     return out
 
 
+def flagged_readings(spark: SparkSession, tables_dir: str,
+                     topics: Sequence[str] = DEFAULT_TOPICS,
+                     delay_s: int = LATENESS_SECONDS) -> DataFrame:
+    """Accepted readings with ``key_clock`` and ``late`` under the per-engine
+    event clock.  The decoded readings are staged once, because the clock's
+    segmented scan reads its input twice."""
+    readings = sinks.stage(spark, accepted(spark, tables_dir, topics), "decoded-readings")
+    return windows.flag_late(readings, key="engine_id", delay_s=delay_s)
+
+
 def late_readings_per_key(spark: SparkSession, tables_dir: str,
                           topics: Sequence[str] = DEFAULT_TOPICS,
                           delay_s: int = LATENESS_SECONDS) -> DataFrame:
     """Each consumed reading flagged on time or late under its engine's clock."""
-    flagged = windows.flag_late(accepted(spark, tables_dir, topics), key="engine_id",
-                                delay_s=delay_s)
+    flagged = flagged_readings(spark, tables_dir, topics, delay_s)
     return flagged.select("topic", "partition", "offset", "engine_id", "timestamp",
                           "key_clock", "late")
 
@@ -129,8 +138,7 @@ def late_readings_per_key(spark: SparkSession, tables_dir: str,
 def on_time_readings(spark: SparkSession, tables_dir: str,
                      topics: Sequence[str] = DEFAULT_TOPICS,
                      delay_s: int = LATENESS_SECONDS) -> DataFrame:
-    flagged = windows.flag_late(accepted(spark, tables_dir, topics), key="engine_id",
-                                delay_s=delay_s)
+    flagged = flagged_readings(spark, tables_dir, topics, delay_s)
     return flagged.where(~F.col("late")).drop("late", "key_clock")
 
 
@@ -138,8 +146,7 @@ def late_rate_by_engine(spark: SparkSession, tables_dir: str,
                         topics: Sequence[str] = DEFAULT_TOPICS,
                         delay_s: int = LATENESS_SECONDS) -> DataFrame:
     """Share of each engine's readings that its event clock leaves out."""
-    flagged = windows.flag_late(accepted(spark, tables_dir, topics), key="engine_id",
-                                delay_s=delay_s)
+    flagged = flagged_readings(spark, tables_dir, topics, delay_s)
     lateness = (F.unix_micros(F.col("key_clock")) + F.lit(delay_s * 1_000_000)
                 - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
     out = flagged.groupBy("engine_id").agg(

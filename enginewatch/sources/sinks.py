@@ -54,3 +54,32 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the checkpoint root and read
+    it back.
+
+    Used where a costly input feeds two branches of one plan (a summary and
+    a scan): Spark would otherwise evaluate it twice.  The staged table is
+    in the shared folder, so it survives the loss of any executor.
+    """
+    path = session.fresh_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append to a database table (the stored tables' original home).
+
+    Rows already carry their ids, so a retried append can be made idempotent
+    by a unique key on the target.  Needs the database's JDBC driver.
+    """
+    df.write.mode("append").jdbc(url, table, properties=properties)
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Send topic messages (``topic``, ``value``) to a broker; the topic of
+    each record comes from its row.  Needs the spark-sql-kafka connector."""
+    (messages.select("topic", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).save())
