@@ -202,17 +202,26 @@ def exhaust_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def copy_groups(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Add ``original_id`` and ``copies``: rows equal in every column but the
-    id form a copy group (nulls equal).  Copy groups are small (one reading
-    re-inserted by restarts), so a window over the full row is one shuffle
-    with short partitions."""
+    """Add ``original_id`` and ``copies`` to rows that have a copy: rows equal
+    in every column but the id (nulls equal).  Rows without a copy get nulls.
+
+    The groups are a grouped aggregate (map-side combined, so one copy group
+    holding a third of the table is reduced on every mapper), joined back on
+    all value columns with null-safe equality.  Only groups of two or more
+    take part in the join; AQE broadcasts them when small and splits a
+    skewed key when not.
+    """
     values = [c for c in df.columns if c != id_col]
-    group = Window.partitionBy(*values)
-    return df.select(
-        "*",
-        F.min(id_col).over(group).alias("original_id"),
-        F.count(F.lit(1)).over(group).alias("copies"),
-    )
+    groups = df.groupBy(*values).agg(
+        F.min(id_col).alias("original_id"), F.count(F.lit(1)).alias("copies")
+    ).where(F.col("copies") >= 2)
+    g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in values], "original_id", "copies")
+    cond = None
+    for c in values:
+        eq = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        cond = eq if cond is None else cond & eq
+    joined = df.join(g, on=cond, how="left")
+    return joined.select(*df.columns, "original_id", "copies")
 
 
 def restart_duplicates(df: DataFrame) -> DataFrame:
@@ -261,6 +270,7 @@ def data_availability(raw: DataFrame) -> DataFrame:
 def daily_health(raw: DataFrame, spike: float = VIBRATION_ALARM) -> DataFrame:
     groups = copy_groups(raw)
     df = with_time(groups).withColumn("day", F.to_date("timestamp"))
+    is_copy = F.coalesce(F.col("id") > F.col("original_id"), F.lit(False))
     any_null = F.lit(False)
     for m in METRICS:
         any_null = any_null | F.col(m).isNull()
@@ -270,7 +280,7 @@ def daily_health(raw: DataFrame, spike: float = VIBRATION_ALARM) -> DataFrame:
         F.avg("temp_exhaust").alias("mean_exhaust"),
         F.count(F.when(F.col("vibration") >= F.lit(spike), 1)).alias("spikes"),
         F.count(F.when(any_null, 1)).alias("null_metric_rows"),
-        F.count(F.when(F.col("id") > F.col("original_id"), 1)).alias("duplicate_rows"),
+        F.count(F.when(is_copy, 1)).alias("duplicate_rows"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +16,19 @@ def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose bytes repeat an earlier message of the same topic.
 
     The copy group is (topic, value); its original is the least
-    (msg_timestamp, partition, offset).  Copy groups are producer retries of
-    one message, so each window partition is small.
+    (msg_timestamp, partition, offset).  Groups are a grouped aggregate
+    (combined on every mapper, so a value retried millions of times costs
+    one row per mapper) and are joined back on (topic, value) only for
+    groups with a copy.
     """
     msgs = read_topics(spark, tables_dir, None).select(
         "topic", "partition", "offset", "msg_timestamp", "value"
     )
-    group = Window.partitionBy("topic", "value")
-    first = F.min(F.struct("msg_timestamp", "partition", "offset")).over(group)
-    tagged = msgs.select("topic", "partition", "offset", "msg_timestamp", first.alias("_o"))
+    first = F.min(F.struct("msg_timestamp", "partition", "offset"))
+    groups = msgs.groupBy("topic", "value").agg(
+        first.alias("_o"), F.count(F.lit(1)).alias("_n")
+    ).where(F.col("_n") >= 2).drop("_n")
+    tagged = msgs.join(groups, on=["topic", "value"])
     is_copy = F.struct("msg_timestamp", "partition", "offset") != F.col("_o")
     return tagged.where(is_copy).select(
         "topic", "partition", "offset",

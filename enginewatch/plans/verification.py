@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -99,16 +99,16 @@ def decoded_signature(signatures: pd.Series) -> pd.Series:
 
 def feed_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines that repeat an earlier valid payload with the same
-    signature bytes.  Copy groups are replays of one line: small windows."""
+    signature bytes.  Copy groups are a grouped aggregate joined back for
+    groups with a copy, so a line replayed many times stays cheap."""
     valid = classified(spark, tables_dir).where(F.col("outcome") == "valid")
     keyed = valid.select(
         "line_id", "payload", decoded_signature(F.col("env.signature")).alias("sig")
     )
-    group = Window.partitionBy("payload", "sig")
-    tagged = keyed.select(
-        "line_id", F.min("line_id").over(group).alias("first_line_id"),
-        F.count(F.lit(1)).over(group).alias("copies"),
-    )
+    groups = keyed.groupBy("payload", "sig").agg(
+        F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies")
+    ).where(F.col("copies") >= 2)
+    tagged = keyed.join(groups, on=["payload", "sig"]).select("line_id", "first_line_id", "copies")
     return tagged.where(F.col("line_id") > F.col("first_line_id"))
 
 
