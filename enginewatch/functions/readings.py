@@ -98,13 +98,5 @@ def reading_reason(types: Column, values: Column) -> Column:
     )
 
 
-def is_string_value(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
-
-
-def is_object_value(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
-
-
 def as_string(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")

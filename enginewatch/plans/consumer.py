@@ -20,7 +20,6 @@ from enginewatch.config import (
     LATENESS_SECONDS,
     METRICS,
     WINDOW_ORIGIN_EPOCH,
-    WINDOW_SECONDS,
 )
 from enginewatch.operators import decode, windows
 from enginewatch.sources import sinks
@@ -160,7 +159,7 @@ def late_rate_by_engine(spark: SparkSession, tables_dir: str,
     )
 
 
-def stream_consistent_window_aggregates(spark: SparkSession, tables_dir: str,
+def on_time_window_aggregates(spark: SparkSession, tables_dir: str,
                                         topics: Sequence[str] = DEFAULT_TOPICS,
                                         delay_s: int = LATENESS_SECONDS) -> DataFrame:
     """Window means over the on-time readings only (late ones stay raw)."""
@@ -226,11 +225,3 @@ def missing_windows_per_engine(spark: SparkSession, tables_dir: str) -> DataFram
     return out.withColumn(
         "missing", F.col("last_window") - F.col("first_window") + 1 - F.col("present")
     )
-
-
-__all__ = [
-    "consume_raw_readings", "message_rejects", "window_aggregates",
-    "window_aggregates_by_factory", "minute_window_aggregates", "late_readings_per_key",
-    "late_rate_by_engine", "trace_windows", "mixed_factory_windows", "shared_engine_ids",
-    "missing_windows_per_engine", "WINDOW_SECONDS",
-]

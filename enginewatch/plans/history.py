@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enginewatch import session
-from enginewatch.config import DEFAULT_TOPICS, METRICS, VIBRATION_ALARM
+from enginewatch.config import DEFAULT_TOPICS, VIBRATION_ALARM
 from enginewatch.operators import history as H
 from enginewatch.operators import reconcile
 from enginewatch.sources import sinks
@@ -132,6 +132,3 @@ def reconcile_aggregates_with_raw(spark: SparkSession, tables_dir: str) -> DataF
         raw(spark, tables_dir), read_table(spark, tables_dir, "window_history"),
         factories=DEFAULT_TOPICS,
     )
-
-
-__all__ = ["METRICS"]

@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from enginewatch import session
 from enginewatch.config import (
-    ARRIVAL_ORDER, DEFAULT_TOPICS, LATENESS_SECONDS, METRICS, WINDOW_ORIGIN_EPOCH, WINDOW_SECONDS,
+    DEFAULT_TOPICS, LATENESS_SECONDS, METRICS, WINDOW_ORIGIN_EPOCH, WINDOW_SECONDS,
 )
 from enginewatch.operators import decode, windows
 from enginewatch.plans.consumer import AGGREGATE_COLUMNS
@@ -230,6 +230,3 @@ def consume_to_snapshot(spark: SparkSession, tables_dir: str,
     )
     snap.write.mode("errorifexists").parquet(f"{out_dir}/snapshot")
     return spark.read.parquet(f"{out_dir}/snapshot")
-
-
-__all__ = ["ARRIVAL_ORDER", "stream_window_aggregates", "consume_to_snapshot"]

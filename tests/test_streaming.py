@@ -75,7 +75,7 @@ def test_ids_increase_in_arrival_order(spark, tiny_tables):
 
 def test_stream_windows_equal_batch_over_on_time_readings(spark, small_tables):
     streamed = stream_windows.stream_window_aggregates(spark, small_tables)
-    batch = consumer.stream_consistent_window_aggregates(spark, small_tables)
+    batch = consumer.on_time_window_aggregates(spark, small_tables)
     key = ["engine_id", "window_id"]
     assert streamed.count() == batch.count()
     joined = streamed.alias("s").join(batch.alias("b"), on=key)
@@ -89,7 +89,27 @@ def test_stream_windows_equal_batch_over_on_time_readings(spark, small_tables):
 
 def test_trace_lengths_equal_batch_sizes(spark, small_tables):
     traced = consumer.trace_windows(spark, small_tables)
-    aggs = consumer.stream_consistent_window_aggregates(spark, small_tables)
+    aggs = consumer.on_time_window_aggregates(spark, small_tables)
     j = traced.join(aggs, on=["engine_id", "window_id"])
     assert j.count() == aggs.count() == traced.count()
     assert j.where(F.size("readings") != F.col("batch_size")).count() == 0
+
+
+def test_refreshed_snapshot_equals_latest_snapshot(spark, small_tables):
+    from enginewatch.plans import dashboard
+    from enginewatch.streaming import snapshot as stream_snapshot
+
+    refreshed = stream_snapshot.refresh_snapshot_stream(spark, small_tables)
+    latest = dashboard.latest_snapshot(spark, small_tables)
+    assert refreshed.count() == latest.count()
+    assert refreshed.exceptAll(latest).count() == 0
+
+
+def test_streamed_verification_equals_batch(spark, small_tables):
+    from enginewatch.plans import verification
+    from enginewatch.streaming import verification as stream_verification
+
+    streamed = stream_verification.stream_verify_route_feed(spark, small_tables)
+    batch = verification.verify_route_feed(spark, small_tables)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
