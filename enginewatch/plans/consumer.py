@@ -43,7 +43,7 @@ def accepted(spark: SparkSession, tables_dir: str,
     )
 
 
-def store_raw(spark: SparkSession, readings: DataFrame, raw_path: str) -> None:
+def write_raw(spark: SparkSession, readings: DataFrame, raw_path: str) -> None:
     """Append readings to the raw table with ids increasing in arrival order.
 
     The table is partitioned by factory and event date, so per-factory and
@@ -61,17 +61,23 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
 
 
-def consume_raw_readings(spark: SparkSession, tables_dir: str,
+def write_aggregates(spark: SparkSession, aggregates: DataFrame, path: str) -> None:
+    """Append window aggregates with ids increasing in window order."""
+    sinks.append_with_ids(spark, aggregates.select(*AGGREGATE_COLUMNS), path,
+                          order=("window_id", "engine_id"))
+
+
+def consume_raw_readings_batch(spark: SparkSession, tables_dir: str,
                          topics: Sequence[str] = DEFAULT_TOPICS,
                          out_dir: str | None = None) -> DataFrame:
-    """Whole consumer job: decode the chosen topics, append accepted readings
-    to the raw table with row ids, write rejects with their reason.
-
-    Returns the stored raw table.
+    """The consumer as one batch job: decode the chosen topics, append
+    accepted readings to the raw table with row ids, write rejects with
+    their reason.  Returns the stored raw table.  The restartable form is
+    ``streaming.consumer.consume_raw_readings``.
     """
     out_dir = out_dir or session.fresh_dir(spark, "consume-raw")
     msgs = read_topics(spark, tables_dir, topics)
-    store_raw(spark, decode.accepted_readings(msgs), f"{out_dir}/raw")
+    write_raw(spark, decode.accepted_readings(msgs), f"{out_dir}/raw")
     sinks.write_table(decode.rejected_messages(msgs).select(*REJECT_COLUMNS),
                       f"{out_dir}/rejects", partition_by=("topic",), mode="append")
     return read_raw(spark, f"{out_dir}/raw")
@@ -92,7 +98,7 @@ def window_aggregates(spark: SparkSession, tables_dir: str,
     aggs = windows.window_means(accepted(spark, tables_dir, topics), keys=("engine_id",))
     out_dir = out_dir or session.fresh_dir(spark, "window-aggregates")
     path = f"{out_dir}/aggregates"
-    sinks.append_with_ids(spark, aggs, path, order=("window_id", "engine_id"))
+    write_aggregates(spark, aggs, path)
     return spark.read.parquet(path).select(*AGGREGATE_COLUMNS)
 
 

@@ -11,29 +11,30 @@ from enginewatch.operators import history, snapshot, windows
 from enginewatch.sources.tables import read_table
 
 
-def aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored aggregate table."""
     return read_table(spark, tables_dir, "window_history")
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str, factory: str = DEFAULT_FACTORY) -> DataFrame:
     """For one factory, each engine's most recent stored window aggregate."""
-    return snapshot.latest_snapshot(aggregates(spark, tables_dir), factory)
+    return snapshot.latest_snapshot(read_aggregates(spark, tables_dir), factory)
 
 
 def latest_snapshot_all_factories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest stored window aggregate for every factory and engine."""
-    return snapshot.latest_all_factories(aggregates(spark, tables_dir))
+    return snapshot.latest_all_factories(read_aggregates(spark, tables_dir))
 
 
 def snapshot_json(spark: SparkSession, tables_dir: str, factory: str = DEFAULT_FACTORY) -> DataFrame:
     """The dashboard API document for one factory."""
-    return snapshot.snapshot_json(spark, aggregates(spark, tables_dir), factory)
+    return snapshot.snapshot_json(spark, read_aggregates(spark, tables_dir), factory)
 
 
 def engine_cards(spark: SparkSession, tables_dir: str, factory: str = DEFAULT_FACTORY,
                  out_dir: str | None = None) -> DataFrame:
     """The dashboard's engine cards as a report table, written once per refresh."""
-    cards = snapshot.engine_cards(snapshot.latest_snapshot(aggregates(spark, tables_dir), factory))
+    cards = snapshot.engine_cards(snapshot.latest_snapshot(read_aggregates(spark, tables_dir), factory))
     out_dir = out_dir or session.fresh_dir(spark, "engine-cards")
     cards.write.mode("errorifexists").parquet(f"{out_dir}/cards")
     return spark.read.parquet(f"{out_dir}/cards")
@@ -42,7 +43,7 @@ def engine_cards(spark: SparkSession, tables_dir: str, factory: str = DEFAULT_FA
 def label_windows(spark: SparkSession, tables_dir: str,
                   length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH) -> DataFrame:
     """Real window bounds of every stored aggregate row."""
-    return windows.label_windows(aggregates(spark, tables_dir), length_s, origin_epoch)
+    return windows.label_windows(read_aggregates(spark, tables_dir), length_s, origin_epoch)
 
 
 def stale_engines(spark: SparkSession, tables_dir: str, max_age_s: int = 60) -> DataFrame:
@@ -52,7 +53,7 @@ def stale_engines(spark: SparkSession, tables_dir: str, max_age_s: int = 60) ->
     The newest window end is a one-row global aggregate joined to the
     per-engine aggregate (a broadcast of one row).
     """
-    df = aggregates(spark, tables_dir).where(F.col("watermark").isNotNull())
+    df = read_aggregates(spark, tables_dir).where(F.col("watermark").isNotNull())
     _, end = windows.window_bounds(windows.whole_epoch_seconds(F.col("watermark")))
     df = df.select("factory_id", "engine_id", end.alias("window_end"))
     per_engine = df.groupBy("factory_id", "engine_id").agg(F.max("window_end").alias("last_window_end"))
@@ -66,4 +67,4 @@ def stale_engines(spark: SparkSession, tables_dir: str, max_age_s: int = 60) ->
 
 def aggregate_replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored aggregate rows that a consumer restart inserted again."""
-    return history.restart_duplicates(aggregates(spark, tables_dir))
+    return history.restart_duplicates(read_aggregates(spark, tables_dir))

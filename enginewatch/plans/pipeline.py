@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from enginewatch import session
 from enginewatch.config import DEFAULT_FACTORY, DEFAULT_TOPICS, LATENESS_SECONDS, METRICS
 from enginewatch.operators import decode, envelopes, scans, windows
-from enginewatch.plans.consumer import AGGREGATE_COLUMNS, REJECT_COLUMNS
+from enginewatch.plans.consumer import REJECT_COLUMNS, write_aggregates
 from enginewatch.plans.verification import classified
 from enginewatch.sources import sinks
 
@@ -57,8 +57,7 @@ def feed_to_snapshot(spark: SparkSession, tables_dir: str, factory: str = DEFAUL
     )
     on_time = flagged.where(~F.col("late"))
     aggs = windows.window_means(on_time, keys=("engine_id",), arrival=("line_id",))
-    sinks.append_with_ids(spark, aggs.select(*AGGREGATE_COLUMNS), f"{out_dir}/aggregates",
-                          order=("window_id", "engine_id"))
+    write_aggregates(spark, aggs, f"{out_dir}/aggregates")
 
     stored = spark.read.parquet(f"{out_dir}/aggregates").where(F.col("factory_id") == F.lit(factory))
     best = F.max_by(F.struct("window_id", "watermark", *AVG, "batch_size"), F.col("window_id"))

@@ -63,9 +63,11 @@ def valid_messages(judged: DataFrame) -> DataFrame:
     )
 
 
-def publish(spark: SparkSession, messages: DataFrame, path: str) -> None:
-    """Append messages partitioned by topic, skipping line ids already
-    published there, so a rerun over the same lines adds nothing."""
+def route_by_factory(spark: SparkSession, messages: DataFrame, path: str) -> None:
+    """Publish messages to their factory's topic: append them to the topic
+    log partitioned by topic, skipping line ids already published there, so
+    a rerun over the same lines adds nothing.  (``sinks.publish_to_kafka``
+    sends the same rows to a broker.)"""
     if session.path_exists(spark, path):
         done = spark.read.parquet(path).select("line_id")
         messages = messages.join(done, on="line_id", how="left_anti")
@@ -81,7 +83,7 @@ def verify_route_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
         "line_id", "landing_file", "line_no", "outcome", "line"
     )
     rejects.write.mode("append").partitionBy("outcome").parquet(f"{out_dir}/feed_rejects")
-    publish(spark, valid_messages(judged), f"{out_dir}/messages")
+    route_by_factory(spark, valid_messages(judged), f"{out_dir}/messages")
     return spark.read.parquet(f"{out_dir}/messages").select("line_id", "topic", "payload", "value")
 
 

@@ -84,6 +84,18 @@ def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return batches.read(spark, f"{out_dir}/rejects", REJECT_COLUMNS)
 
 
+def consume_raw_readings(spark: SparkSession, tables_dir: str,
+                         topics: Sequence[str] = DEFAULT_TOPICS,
+                         out_dir: str | None = None) -> DataFrame:
+    """Whole consumer job: read the chosen topics, decode and validate each
+    message, append accepted readings to the raw table with row ids and
+    rejects with their reason, keeping progress in a checkpoint so a
+    restart adds no row twice.  Returns the raw table."""
+    out_dir = out_dir or session.fresh_dir(spark, "consume-raw")
+    run_raw_consumer(spark, tables_dir, out_dir, topics)
+    return read_raw(spark, out_dir)
+
+
 def stream_raw_sink(spark: SparkSession, tables_dir: str,
                     topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
     """Streaming raw branch; returns the raw table once the stream is drained."""
