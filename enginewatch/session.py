@@ -30,13 +30,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Arrow UDFs defined at module level are pickled by reference, so every
-    executor must be able to import the package.  It is zipped once and
-    added with ``addPyFile``, as ``--py-files`` would.
+    executor must be able to import the package.  In a local session it is
+    zipped once and added with ``addPyFile``, as ``--py-files`` would; a
+    cluster job ships it with ``--py-files`` or an installed wheel.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if not sc.master.startswith("local"):
+        # On a cluster the package is deployed with the job (--py-files or
+        # an installed wheel); nothing is staged on the driver's disk.
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="enginewatch-code-"), "enginewatch.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
