@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from enginewatch import session
 from enginewatch.operators import envelopes
 from enginewatch.plans.verification import valid_messages
+from enginewatch.sources import sinks
 from enginewatch.sources.tables import read_public_key, table_path
 from enginewatch.streaming import batches, sources
 
@@ -16,9 +17,11 @@ MESSAGE_COLUMNS = ("line_id", "topic", "payload", "value")
 
 
 def run_verifier(spark: SparkSession, lines: DataFrame, public_pem: str, out_dir: str,
-                 trigger: dict | None = None):
+                 trigger: dict | None = None, kafka_servers: str | None = None):
     """Start the verification stream: rejects with their outcome to
-    ``<out>/feed_rejects``, messages partitioned by topic to ``<out>/messages``."""
+    ``<out>/feed_rejects``, messages partitioned by topic to ``<out>/messages``
+    and, when ``kafka_servers`` is given, to the broker as well (at least
+    once there: a replayed batch sends again, as any Kafka producer retry)."""
     msg_path, rej_path = f"{out_dir}/messages", f"{out_dir}/feed_rejects"
     judged = envelopes.classify_lines(lines, public_pem)
 
@@ -28,7 +31,10 @@ def run_verifier(spark: SparkSession, lines: DataFrame, public_pem: str, out_dir
             "line_id", "landing_file", "line_no", "outcome", "line"
         )
         batches.write_once(spark, rejects, rej_path, batch_id, partition_by=("outcome",))
-        batches.write_once(spark, valid_messages(batch), msg_path, batch_id, partition_by=("topic",))
+        messages = valid_messages(batch)
+        if kafka_servers and not batches.committed(spark, msg_path, batch_id):
+            sinks.publish_to_kafka(messages, kafka_servers)
+        batches.write_once(spark, messages, msg_path, batch_id, partition_by=("topic",))
         batch.unpersist()
 
     return (
