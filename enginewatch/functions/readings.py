@@ -4,9 +4,11 @@ A reading is valid when its identifiers are JSON strings of at most 15
 characters, its timestamp is ``y-M-d H:m:s`` text naming a real UTC time, and
 each metric is a JSON number (a quoted number or a boolean is not).
 
-The object is examined once per row: the JSON type of each of the ten
-members (``schema_of_variant`` of the member, a short type name) and one
-cast to a struct that extracts all ten values.  Everything runs JVM-side.
+The object is parsed once per row with ``from_json`` into a struct whose ten
+reading members are VARIANT values: the JSON parser skips every other
+member (however large), keeps the last of a repeated name, and each member
+keeps its exact JSON type (``schema_of_variant`` gives a short type name).
+Everything runs JVM-side.
 """
 
 from __future__ import annotations
@@ -23,25 +25,30 @@ _TIME_TEXT = (
     r"(2[0-3]|[01]\d|\d):([0-5]\d|\d):([0-5]\d|\d)$"
 )
 
-READING_STRUCT = (
-    "struct<factory_id: string, engine_id: string, timestamp: string, "
-    + ", ".join(f"{m}: double" for m in METRICS)
-    + ">"
-)
 
 
 _READING_MEMBERS = ("factory_id", "engine_id", "timestamp") + METRICS
+CORRUPT = "_corrupt"
+
+# The reading members as VARIANT fields, plus a column for malformed text.
+READING_VARIANTS = (
+    "struct<" + ", ".join(f"{m}: variant" for m in _READING_MEMBERS) + f", {CORRUPT}: string>"
+)
+
+
+def parse_members(text: Column) -> Column:
+    """The ten reading members of a JSON object text; ``_corrupt`` holds the
+    text when it is not valid JSON or not an object."""
+    return F.from_json(text, READING_VARIANTS,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def member_types(obj: Column) -> Column:
-    """Struct of the JSON type names of the ten reading members of a VARIANT
-    object (STRING, BIGINT, DECIMAL(5,2), DOUBLE, BOOLEAN, VOID for null,
-    OBJECT<...>, ARRAY<...>; null when the member is absent)."""
-    return F.struct(*[
-        F.schema_of_variant(F.try_variant_get(obj, f"$.{m}", "variant")).alias(m)
-        for m in _READING_MEMBERS
-    ])
+def member_types(members: Column) -> Column:
+    """Struct of the JSON type names of the ten reading members (STRING,
+    BIGINT, DECIMAL(5,2), DOUBLE, BOOLEAN, VOID for null, OBJECT<...>; null
+    when the member is absent)."""
+    return F.struct(*[F.schema_of_variant(members[m]).alias(m) for m in _READING_MEMBERS])
 
 
 def is_string_type(type_name: Column) -> Column:
@@ -52,9 +59,12 @@ def is_number_type(type_name: Column) -> Column:
     return F.coalesce(type_name.isin(*_INTEGRAL) | type_name.startswith("DECIMAL("), F.lit(False))
 
 
-def extract(obj: Column) -> Column:
-    """All ten reading members as one struct (strings and doubles)."""
-    return F.try_variant_get(obj, "$", READING_STRUCT)
+def extract(members: Column) -> Column:
+    """All ten reading members as one struct of strings and doubles."""
+    return F.struct(
+        *[F.try_variant_get(members[m], "$", "string").alias(m) for m in ("factory_id", "engine_id", "timestamp")],
+        *[F.try_variant_get(members[m], "$", "double").alias(m) for m in METRICS],
+    )
 
 
 def parse_reading_time(text: Column) -> Column:

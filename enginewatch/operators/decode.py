@@ -27,19 +27,20 @@ def utf8_text(value: Column) -> Column:
 
 
 def inner_object(text: Column) -> Column:
-    """VARIANT object carried inside a JSON string, or null.
+    """The reading members of the JSON object carried inside a JSON string,
+    as a struct of VARIANT values, or null.
 
-    The outer text must be exactly one JSON string and its content exactly one
-    JSON object; a singly encoded object fails.
+    The outer text must be one JSON string and its content one JSON object;
+    a singly encoded object fails.  The quote and brace frames exclude other
+    JSON values and trailing text the lenient parsers would skip.
     """
-    # Text that parses and is framed by quotes (braces) can only be a JSON
-    # string (object), so the frame checks replace a type inspection.
-    outer = F.try_parse_json(text)
-    outer_ok = outer.isNotNull() & text.rlike(_QUOTED)
-    content = R.as_string(outer)
-    inner = F.try_parse_json(content)
-    inner_ok = inner.isNotNull() & content.rlike(_BRACED)
-    return F.when(outer_ok & inner_ok, inner)
+    content = F.get_json_object(text, "$")
+    members = R.parse_members(content)
+    ok = (
+        text.rlike(_QUOTED) & content.isNotNull() & content.rlike(_BRACED)
+        & members.isNotNull() & members[R.CORRUPT].isNull()
+    )
+    return F.when(ok, members)
 
 
 def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -49,22 +50,22 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     bad_metric.  All work is built-in expressions inside one projection.
     """
     text = utf8_text(F.col(value_col))
-    # The parsed object is referenced by every check and every column.  A
-    # one-element generator materialises it once per row; a plain projection
-    # would be inlined by the optimizer into each reference and re-parse the
-    # JSON many times.
-    parsed = F.array(F.struct(text.alias("_text"), inner_object(text).alias("_obj")))
-    staged = messages.select("*", F.inline(parsed))
+    staged = messages.withColumn("_text", text).withColumn("_obj", inner_object(F.col("_text")))
     obj = F.col("_obj")
-    examined = F.array(F.struct(R.member_types(obj).alias("_schema"), R.extract(obj).alias("_vals")))
-    staged = staged.select("*", F.inline(examined))
+    staged = staged.withColumn("_schema", R.member_types(obj)).withColumn("_vals", R.extract(obj))
     reason = (
         F.when(F.col("_text").isNull(), F.lit("not_utf8"))
         .when(obj.isNull(), F.lit("not_json"))
         .otherwise(R.reading_reason(F.col("_schema"), F.col("_vals")))
     )
-    decoded = staged.select("*", reason.alias("reason"), *R.reading_columns(F.col("_vals")))
-    return decoded.drop("_text", "_obj", "_schema", "_vals")
+    decoded = staged.select("*", reason.alias("_reason"), *R.reading_columns(F.col("_vals")))
+    # The parse is referenced by every check and column; within one
+    # projection Spark evaluates it once.  A filter on ``reason`` would be
+    # pushed below that projection with the parse substituted into it many
+    # times over, so ``reason`` comes out of a one-element generator, which
+    # filters cannot cross.
+    decoded = decoded.select("*", F.explode(F.array(F.col("_reason"))).alias("reason"))
+    return decoded.drop("_text", "_obj", "_schema", "_vals", "_reason")
 
 
 def accepted_readings(messages: DataFrame, value_col: str = "value") -> DataFrame:
