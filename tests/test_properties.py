@@ -44,3 +44,13 @@ def test_results_ignore_partitioning(spark, small_tables):
     diff = a.alias("a").join(b.alias("b"), ["engine_id", "window_id"]).where(
         F.abs(F.col("a.avg_temp_air") - F.col("b.avg_temp_air")) > 1e-9)
     assert diff.count() == 0
+
+
+def test_batch_and_streaming_consumers_store_the_same_rows(spark, tiny_tables):
+    from enginewatch.streaming import consumer as stream_consumer
+
+    batch = consumer.consume_raw_readings_batch(spark, tiny_tables)
+    streamed = stream_consumer.consume_raw_readings(spark, tiny_tables)
+    cols = [c for c in batch.columns if c != "id"]
+    assert batch.count() == streamed.count()
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
