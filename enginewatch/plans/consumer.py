@@ -134,10 +134,14 @@ def flagged_readings(spark: SparkSession, tables_dir: str,
 def late_readings_per_key(spark: SparkSession, tables_dir: str,
                           topics: Sequence[str] = DEFAULT_TOPICS,
                           delay_s: int = LATENESS_SECONDS) -> DataFrame:
-    """Each consumed reading flagged on time or late under its engine's clock."""
-    flagged = flagged_readings(spark, tables_dir, topics, delay_s)
-    return flagged.select("topic", "partition", "offset", "engine_id", "timestamp",
-                          "key_clock", "late")
+    """Each consumed reading flagged on time or late under its engine's clock;
+    the late readings are also written to their own table."""
+    flagged = flagged_readings(spark, tables_dir, topics, delay_s).select(
+        "topic", "partition", "offset", "engine_id", "timestamp", "key_clock", "late"
+    )
+    flagged.where(F.col("late")).write.mode("errorifexists").parquet(
+        session.fresh_dir(spark, "late-readings"))
+    return flagged
 
 
 def on_time_readings(spark: SparkSession, tables_dir: str,
