@@ -1,8 +1,8 @@
 """Streaming window aggregates with a per-engine event clock.
 
 Spark's own watermark is one clock per query: a busy engine would make a
-quiet engine's readings late.  The reference semantics keep one clock per
-engine: a reading is late when its timestamp is more than the allowance
+quiet engine's readings late.  The consumer keeps one clock per engine
+instead: a reading is late when its timestamp is more than the allowance
 behind the greatest timestamp of that engine's earlier arrivals.  That state
 is one number per engine plus the engine's open windows, kept by
 ``applyInPandasWithState``.

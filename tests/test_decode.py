@@ -28,6 +28,7 @@ def variant(**changes):
     return r
 
 
+# Made-up messages for the test, including deliberately broken ones.
 CASES = [
     (message(READING), None),
     (message({**READING, "firmware": "x" * 5000}), None),

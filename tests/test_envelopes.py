@@ -11,7 +11,8 @@ from enginewatch.functions import jsontext, rsapss
 from enginewatch.operators import envelopes, signing
 from enginewatch.plans import verification
 
-# A vector signed by an independent implementation with a throwaway key.
+# Made up for the test: a vector signed by an independent implementation with
+# a throwaway key.
 PUBLIC_PEM = """-----BEGIN PUBLIC KEY-----
 MIIBIjANBgkqhkiG9w0BAQEFAAOCAQ8AMIIBCgKCAQEAuGanzhoQE5TsnDZCHUyB
 cDgWBvboGCO40YPunbRq+FgbdNL7t7GvCyc+b47g3UYJ3Q/q9z2JYLDhUJlKlJKJ
@@ -37,6 +38,7 @@ def line(data_text: str, signature=SIGNATURE) -> bytes:
     return ('{"data": ' + data_text + ', "signature": ' + sig + "}").encode("utf-8")
 
 
+# Made-up feed lines, including deliberately tampered and corrupted ones.
 CASES = [
     (line(PAYLOAD), "valid"),
     (line(PAYLOAD.replace(": ", ":").replace(", ", ",")), "valid"),
