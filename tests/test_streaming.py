@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from enginewatch import session
@@ -19,9 +20,8 @@ def landing_copy(spark, tables_dir: str, files: int) -> str:
     as a landing folder would receive it."""
     folder = tempfile.mkdtemp(prefix="landing-")
     msgs = spark.read.parquet(f"{tables_dir}/broker_messages.parquet")
-    ranked = msgs.withColumn("_part", F.ntile(files).over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(
-            "msg_timestamp", "topic", "partition", "offset")))
+    arrival = Window.orderBy("msg_timestamp", "topic", "partition", "offset")
+    ranked = msgs.withColumn("_part", F.ntile(files).over(arrival))
     for i in range(1, files + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part={i:03d}-data")
         time.sleep(0.05)
@@ -29,11 +29,10 @@ def landing_copy(spark, tables_dir: str, files: int) -> str:
 
 
 def _stream(spark, folder):
-    from enginewatch.streaming import sources
     schema = spark.read.parquet(f"{folder}/part=001-data").schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
             .option("recursiveFileLookup", "true").parquet(folder)
-            .where(F.col("topic").isin("factory_001", "factory_002")), sources)
+            .where(F.col("topic").isin("factory_001", "factory_002")))
 
 
 def test_restart_after_each_batch_equals_one_run(spark, tiny_tables):
@@ -41,7 +40,7 @@ def test_restart_after_each_batch_equals_one_run(spark, tiny_tables):
     out = session.fresh_dir(spark, "restart-test")
     runs = 0
     while True:
-        stream, _ = _stream(spark, folder)
+        stream = _stream(spark, folder)
         q = stream_consumer.raw_consumer(spark, stream, out, trigger={"processingTime": "0 seconds"})
         deadline = time.time() + 60
         while q.lastProgress is None and time.time() < deadline:
