@@ -145,15 +145,15 @@ def _window_rows(df: DataFrame, length_s: int, origin_epoch: int) -> DataFrame:
     )
 
 
-def run_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
-                        topics: Sequence[str] = DEFAULT_TOPICS,
-                        length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH,
-                        delay_s: int = LATENESS_SECONDS,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Run the windowing branch to the end of the available input, then close
-    the windows still open.  Writes ``<out>/flags`` (every reading with its
-    late flag; late ones also to ``<out>/late``) and ``<out>/aggregates``
-    (closed windows with row ids)."""
+def start_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
+                          topics: Sequence[str] = DEFAULT_TOPICS,
+                          length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH,
+                          delay_s: int = LATENESS_SECONDS,
+                          max_files_per_trigger: int | None = None,
+                          trigger: dict | None = None):
+    """Start the windowing branch.  Writes ``<out>/flags`` (every reading with
+    its late flag, partitioned by it, so late readings have their own
+    folder) and ``<out>/aggregates`` (closed windows with row ids)."""
     flags_path, agg_path = f"{out_dir}/flags", f"{out_dir}/aggregates"
     readings = decode.accepted_readings(topic_stream(spark, tables_dir, topics, max_files_per_trigger))
 
@@ -175,13 +175,37 @@ def run_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
         window_stream(readings, length_s, origin_epoch, delay_s)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/windows")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    q.awaitTermination()
+    return q
+
+
+def run_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
+                        topics: Sequence[str] = DEFAULT_TOPICS,
+                        length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH,
+                        delay_s: int = LATENESS_SECONDS,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Run the windowing branch to the end of the available input, then close
+    the windows still open."""
+    start_window_consumer(spark, tables_dir, out_dir, topics, length_s, origin_epoch, delay_s,
+                          max_files_per_trigger).awaitTermination()
     close_open_windows(spark, out_dir, length_s, origin_epoch)
 
 
+def run_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
+                 topics: Sequence[str] = DEFAULT_TOPICS) -> None:
+    """Both consumer branches side by side, as two streaming queries over the
+    same topics: raw readings and rejects, and per-engine windows.  Each has
+    its own checkpoint; when both have drained their input the windows still
+    open are closed."""
+    raw = raw_consumer(spark, topic_stream(spark, tables_dir, topics), out_dir)
+    win = start_window_consumer(spark, tables_dir, out_dir, topics)
+    raw.awaitTermination()
+    win.awaitTermination()
+    close_open_windows(spark, out_dir)
+
+
 def close_open_windows(spark: SparkSession, out_dir: str, length_s: int = WINDOW_SECONDS,
                        origin_epoch: int = WINDOW_ORIGIN_EPOCH) -> None:
     """End of input: aggregate the on-time readings of windows not yet
@@ -210,8 +234,7 @@ def stream_window_aggregates(spark: SparkSession, tables_dir: str,
     """Streaming consumer: raw branch plus per-engine-lateness windows; returns
     the aggregate rows once every window has closed."""
     out_dir = session.fresh_dir(spark, "stream-windows")
-    raw_consumer(spark, topic_stream(spark, tables_dir, topics), out_dir).awaitTermination()
-    run_window_consumer(spark, tables_dir, out_dir, topics)
+    run_consumer(spark, tables_dir, out_dir, topics)
     return read_aggregates(spark, out_dir).select(*AGGREGATE_COLUMNS)
 
 
@@ -220,8 +243,7 @@ def consume_to_snapshot(spark: SparkSession, tables_dir: str,
     """Consumer to dashboard: raw table, rejects, windowed aggregates with
     ids, then the published snapshot of ``factory``'s latest windows."""
     out_dir = session.fresh_dir(spark, "consume-to-snapshot")
-    raw_consumer(spark, topic_stream(spark, tables_dir, DEFAULT_TOPICS), out_dir).awaitTermination()
-    run_window_consumer(spark, tables_dir, out_dir, DEFAULT_TOPICS)
+    run_consumer(spark, tables_dir, out_dir, DEFAULT_TOPICS)
     aggs = read_aggregates(spark, out_dir).where(F.col("factory_id") == F.lit(factory))
     best = F.max_by(F.struct("window_id", "watermark", *AVG), F.col("window_id"))
     snap = aggs.groupBy("factory_id", "engine_id").agg(best.alias("s")).select(
