@@ -15,7 +15,7 @@ Per batch and engine the state function, in arrival order,
 
 Flagged readings and closed windows leave the query through one
 ``foreachBatch`` that writes both exactly once.  When the input is drained,
-the windows still open are closed from the flagged on-time readings.
+the windows still open are read from the query's state store and emitted.
 """
 
 from __future__ import annotations
@@ -206,21 +206,50 @@ def run_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
     close_open_windows(spark, out_dir)
 
 
+FLUSHED = T.StructType(
+    [T.StructField("factory_id", T.StringType()), T.StructField("engine_id", T.StringType()),
+     T.StructField("window_id", T.LongType())]
+    + [T.StructField(a, T.DoubleType()) for a in AVG]
+    + [T.StructField("batch_size", T.IntegerType())]
+)
+
+
+def _open_window_rows(states: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in states:
+        out = []
+        for engine, text in zip(pdf["engine_id"], pdf["open_windows"]):
+            if text is None:
+                continue
+            for wid, (n, sums, _first, label) in json.loads(text).items():
+                rec = {"factory_id": label, "engine_id": engine, "window_id": int(wid),
+                       "batch_size": int(n)}
+                rec.update({a: s / n for a, s in zip(AVG, sums)})
+                out.append(rec)
+        yield pd.DataFrame(out, columns=FLUSHED.fieldNames())
+
+
 def close_open_windows(spark: SparkSession, out_dir: str, length_s: int = WINDOW_SECONDS,
                        origin_epoch: int = WINDOW_ORIGIN_EPOCH) -> None:
-    """End of input: aggregate the on-time readings of windows not yet
-    emitted and append them once (a rerun finds nothing left to close)."""
-    flags_path, agg_path = f"{out_dir}/flags", f"{out_dir}/aggregates"
-    if not session.path_exists(spark, flags_path):
+    """End of input: emit the windows still open, once.
+
+    They are read from the query's own state store (Spark's state data
+    source), which holds one row per engine with its open windows, so the
+    step costs the size of the state, not of the history.  A rerun finds the
+    same windows already emitted and appends nothing.
+    """
+    checkpoint, agg_path = f"{out_dir}/_checkpoints/windows", f"{out_dir}/aggregates"
+    if not session.path_exists(spark, f"{checkpoint}/state"):
         return
-    on_time = spark.read.parquet(flags_path).where(~F.col("late"))
-    means = windows.window_means(on_time, keys=("engine_id",), length_s=length_s,
-                                 origin_epoch=origin_epoch)
+    state = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.engine_id").alias("engine_id"),
+        F.col("value.groupState.open_windows").alias("open_windows"),
+    )
+    still_open = _window_rows(state.mapInPandas(_open_window_rows, FLUSHED), length_s, origin_epoch)
     if session.path_exists(spark, agg_path):
         emitted = spark.read.parquet(agg_path).select("engine_id", "window_id")
-        means = means.join(emitted, on=["engine_id", "window_id"], how="left_anti")
+        still_open = still_open.join(emitted, on=["engine_id", "window_id"], how="left_anti")
     start = sinks.max_id(spark, agg_path) + 1
-    rows = sinks.with_row_ids(means.select(*AGGREGATE_COLUMNS), ("window_id", "engine_id"), start)
+    rows = sinks.with_row_ids(still_open.select(*AGGREGATE_COLUMNS), ("window_id", "engine_id"), start)
     rows.withColumn("batch", F.lit(-1).cast("bigint")).write.mode("append").partitionBy(
         "batch").parquet(agg_path)
 

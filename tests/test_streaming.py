@@ -112,3 +112,15 @@ def test_streamed_verification_equals_batch(spark, small_tables):
     batch = verification.verify_route_feed(spark, small_tables)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_window_consumer_rerun_emits_nothing_twice(spark, tiny_tables):
+    out = session.fresh_dir(spark, "window-rerun")
+    stream_windows.run_consumer(spark, tiny_tables, out)
+    first = stream_windows.read_aggregates(spark, out)
+    n = first.count()
+    assert first.select("engine_id", "window_id").distinct().count() == n
+    assert first.select("id").distinct().count() == n
+    stream_windows.run_window_consumer(spark, tiny_tables, out)  # restart from checkpoint
+    stream_windows.close_open_windows(spark, out)
+    assert stream_windows.read_aggregates(spark, out).count() == n
