@@ -27,6 +27,10 @@ from enginewatch.sources.tables import read_topics
 
 RAW_COLUMNS = ("id", "topic", "partition", "offset", "factory_id", "engine_id", "timestamp") + METRICS
 REJECT_COLUMNS = ("topic", "partition", "offset", "reason", "value")
+RAW_SCHEMA = ("id bigint, topic string, partition int, offset bigint, factory_id string, "
+              "engine_id string, timestamp timestamp, "
+              + ", ".join(f"{m} double" for m in METRICS))
+REJECT_SCHEMA = "topic string, partition int, offset bigint, reason string, value binary"
 AGGREGATE_COLUMNS = (
     "factory_id", "engine_id", "window_id", "window_start", "window_end", "watermark",
     *[f"avg_{m}" for m in METRICS], "batch_size",

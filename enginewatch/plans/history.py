@@ -115,14 +115,20 @@ def hourly_engine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_windows_from_raw_history(spark: SparkSession, tables_dir: str,
                                       out_dir: str | None = None) -> DataFrame:
     """Rebuild 10 s window aggregates per factory and engine from the raw table
-    and overwrite the affected days of the aggregate table, so a rerun adds
-    nothing."""
+    and add them to the aggregate table under ``out_dir``, partitioned by day.
+
+    Windows already in the table are left as they are and not added again,
+    so a rerun adds nothing; nothing is deleted.
+    """
     aggs = H.backfill_windows(raw(spark, tables_dir))
     out_dir = out_dir or session.fresh_dir(spark, "backfill")
     path = f"{out_dir}/aggregates"
+    keys = ["factory_id", "engine_id", "window_id"]
     rows = aggs.withColumn("day", F.to_date("window_start"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    if session.path_exists(spark, path):
+        present = spark.read.parquet(path).select(*keys)
+        rows = rows.join(present, on=keys, how="left_anti")
+    rows.write.mode("append").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*aggs.columns)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from enginewatch import session
 from enginewatch.config import ARRIVAL_ORDER, DEFAULT_TOPICS, VIBRATION_ALARM
 from enginewatch.operators import decode
-from enginewatch.plans.consumer import RAW_COLUMNS, REJECT_COLUMNS
+from enginewatch.plans.consumer import RAW_COLUMNS, RAW_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA
 from enginewatch.sources import sinks
 from enginewatch.sources.tables import table_path
 from enginewatch.streaming import batches, sources
@@ -77,11 +77,11 @@ def run_raw_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def read_raw(spark: SparkSession, out_dir: str) -> DataFrame:
-    return batches.read(spark, f"{out_dir}/raw", RAW_COLUMNS)
+    return batches.read(spark, f"{out_dir}/raw", RAW_COLUMNS, RAW_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return batches.read(spark, f"{out_dir}/rejects", REJECT_COLUMNS)
+    return batches.read(spark, f"{out_dir}/rejects", REJECT_COLUMNS, REJECT_SCHEMA)
 
 
 def consume_raw_readings(spark: SparkSession, tables_dir: str,
@@ -238,7 +238,11 @@ def stream_latest_reading_per_engine(spark: SparkSession, tables_dir: str) -> Da
 def current_state(spark: SparkSession, state_path: str, values: Sequence[str]) -> DataFrame:
     """The state table as of the last batch: per key, the row from the
     newest batch that updated it."""
-    versions = spark.read.parquet(state_path)
+    versions = batches.read(spark, state_path)
+    if versions is None:
+        schema = "factory_id string, engine_id string, timestamp timestamp, " + ", ".join(
+            f"{c} double" for c in values if c != "timestamp")
+        return spark.createDataFrame([], schema)
     best = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
     g = versions.groupBy("factory_id", "engine_id").agg(best.alias("r"))
     return g.select("factory_id", "engine_id", *[F.col("r")[c].alias(c) for c in values])

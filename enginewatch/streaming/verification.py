@@ -51,4 +51,5 @@ def stream_verify_route_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = session.fresh_dir(spark, "stream-verify")
     lines = sources.parquet_stream(spark, table_path(tables_dir, "feed_lines"))
     run_verifier(spark, lines, read_public_key(spark, tables_dir), out_dir).awaitTermination()
-    return batches.read(spark, f"{out_dir}/messages", MESSAGE_COLUMNS)
+    return batches.read(spark, f"{out_dir}/messages", MESSAGE_COLUMNS,
+                        "line_id bigint, topic string, payload string, value binary")

@@ -155,6 +155,7 @@ def start_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
     its late flag, partitioned by it, so late readings have their own
     folder) and ``<out>/aggregates`` (closed windows with row ids)."""
     flags_path, agg_path = f"{out_dir}/flags", f"{out_dir}/aggregates"
+    flush_path = f"{out_dir}/aggregates_closed_at_end"
     readings = decode.accepted_readings(topic_stream(spark, tables_dir, topics, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -166,7 +167,12 @@ def start_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
         )
         batches.write_once(spark, flags, flags_path, batch_id, partition_by=("late",))
         closed = _window_rows(batch.where(F.col("kind") == "window"), length_s, origin_epoch)
-        start = batches.max_id_before(spark, agg_path, batch_id) + 1
+        flushed = batches.read(spark, flush_path, ["engine_id", "window_id"])
+        if flushed is not None:
+            # Closed at the end of an earlier run: emitted already.
+            closed = closed.join(flushed, on=["engine_id", "window_id"], how="left_anti")
+        start = max(batches.max_id_before(spark, agg_path, batch_id),
+                    batches.max_id_before(spark, flush_path)) + 1
         batches.write_once(spark, sinks.with_row_ids(closed, ("window_id", "engine_id"), start),
                            agg_path, batch_id)
         batch.unpersist()
@@ -234,28 +240,45 @@ def close_open_windows(spark: SparkSession, out_dir: str, length_s: int = WINDOW
 
     They are read from the query's own state store (Spark's state data
     source), which holds one row per engine with its open windows, so the
-    step costs the size of the state, not of the history.  A rerun finds the
-    same windows already emitted and appends nothing.
+    step costs the size of the state, not of the history.  They go to their
+    own table, keyed by the last committed micro-batch: a rerun at the same
+    point finds them written, and if the stream later resumes it skips the
+    windows closed here.
     """
-    checkpoint, agg_path = f"{out_dir}/_checkpoints/windows", f"{out_dir}/aggregates"
-    if not session.path_exists(spark, f"{checkpoint}/state"):
+    checkpoint = f"{out_dir}/_checkpoints/windows"
+    agg_path, flush_path = f"{out_dir}/aggregates", f"{out_dir}/aggregates_closed_at_end"
+    position = batches.last_committed_batch(spark, checkpoint)
+    if position is None or batches.committed(spark, flush_path, position):
         return
     state = spark.read.format("statestore").load(checkpoint).select(
         F.col("key.engine_id").alias("engine_id"),
         F.col("value.groupState.open_windows").alias("open_windows"),
     )
     still_open = _window_rows(state.mapInPandas(_open_window_rows, FLUSHED), length_s, origin_epoch)
-    if session.path_exists(spark, agg_path):
-        emitted = spark.read.parquet(agg_path).select("engine_id", "window_id")
-        still_open = still_open.join(emitted, on=["engine_id", "window_id"], how="left_anti")
-    start = sinks.max_id(spark, agg_path) + 1
+    for table in (agg_path, flush_path):
+        done = batches.read(spark, table, ["engine_id", "window_id"])
+        if done is not None:
+            still_open = still_open.join(done, on=["engine_id", "window_id"], how="left_anti")
+    start = max(batches.max_id_before(spark, agg_path), batches.max_id_before(spark, flush_path)) + 1
     rows = sinks.with_row_ids(still_open.select(*AGGREGATE_COLUMNS), ("window_id", "engine_id"), start)
-    rows.withColumn("batch", F.lit(-1).cast("bigint")).write.mode("append").partitionBy(
-        "batch").parquet(agg_path)
+    batches.write_once(spark, rows, flush_path, position)
 
 
 def read_aggregates(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/aggregates").select("id", *AGGREGATE_COLUMNS)
+    """Every emitted window: closed by the stream or at the end of input."""
+    cols = ["id", *AGGREGATE_COLUMNS]
+    parts = [batches.read(spark, f"{out_dir}/{t}", cols)
+             for t in ("aggregates", "aggregates_closed_at_end")]
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        schema = ("id bigint, factory_id string, engine_id string, window_id bigint, "
+                  "window_start timestamp, window_end timestamp, watermark timestamp, "
+                  + ", ".join(f"{a} double" for a in AVG) + ", batch_size int")
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def stream_window_aggregates(spark: SparkSession, tables_dir: str,
