@@ -44,10 +44,5 @@ def truthy(value: Any) -> bool:
     return bool(value)
 
 
-def encode_as_json_string(text: str) -> str:
-    """The text written once more as a JSON string literal."""
-    return json.dumps(text)
-
-
 def is_missing(value: Any) -> bool:
     return value is _MISSING

@@ -106,7 +106,3 @@ def reading_reason(types: Column, values: Column) -> Column:
         .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_timestamp"))
         .when(~metrics_ok, F.lit("bad_metric"))
     )
-
-
-def as_string(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
