@@ -214,8 +214,8 @@ def test_cards_and_json_follow_the_snapshot(spark, tables):
         assert d["avg_temp_exhaust"] == snap[d["engine_id"]]["avg_temp_exhaust"]
 
 
-def test_ewma_on_stored_history(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", scales())
+def test_ewma_on_stored_history(spark, tables):
     got = {r["id"]: r["ewma"] for r in history.exhaust_ewma(spark, tables).collect()}
     pdf = pd.read_parquet(f"{tables}/raw_history.parquet").dropna(subset=["timestamp", "temp_exhaust"])
     pdf = pdf.sort_values(["factory_id", "engine_id", "timestamp", "id"])
