@@ -61,32 +61,27 @@ def activity_sessions(raw: DataFrame, gap_s: int = 60, segment_s: int = 86400) -
     """Sessions of readings separated by silences longer than ``gap_s``.
 
     A row starts a session when it is the key's first or follows its
-    predecessor by more than the gap; the session of a row is the latest
-    start at or before it (a running maximum).  Both steps are segmented
-    scans, and the sessions themselves are a grouped aggregate.
+    predecessor by more than the gap; the predecessor's time is then the
+    previous session's end.  The session of a row is the latest start at or
+    before it (a running maximum).  Both steps are segmented scans, and the
+    sessions themselves are a grouped aggregate.
     """
     df = with_time(raw).select("id", *PAIR, "timestamp")
     seg = scans.time_segment(F.col("timestamp"), segment_s)
     prev = scans.previous_row(df, PAIR, ("timestamp", "id"), ("timestamp",), seg)
     gap = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("prev_timestamp"))
-    starts = prev.withColumn(
-        "_start",
-        F.when(F.col("prev_timestamp").isNull() | (gap > F.lit(gap_s * _MICROS)),
-               F.col("timestamp")),
-    ).drop("prev_timestamp")
+    is_start = F.col("prev_timestamp").isNull() | (gap > F.lit(gap_s * _MICROS))
+    starts = prev.select(
+        "id", *PAIR, "timestamp",
+        F.when(is_start, F.col("timestamp")).alias("_start"),
+        F.when(is_start, seconds_between(F.col("timestamp"), F.col("prev_timestamp"))).alias("_gap"),
+    )
     tagged = scans.running_max(starts, PAIR, ("timestamp", "id"), "_start", seg,
                                out="session_start")
-    sessions = tagged.groupBy(*PAIR, "session_start").agg(
-        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("readings")
-    )
-    linked = scans.previous_row(
-        sessions, PAIR, ("session_start",), ("session_end",),
-        scans.time_segment(F.col("session_start"), segment_s), prefix="prev_",
-    )
-    return linked.select(
-        *PAIR, "session_start", "session_end", "readings",
-        seconds_between(F.col("session_start"), F.col("prev_session_end")).alias("gap_before_s"),
-    )
+    return tagged.groupBy(*PAIR, "session_start").agg(
+        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("readings"),
+        F.max("_gap").alias("gap_before_s"),
+    ).select(*PAIR, "session_start", "session_end", "readings", "gap_before_s")
 
 
 def exhaust_zscores(raw: DataFrame, z_min: float = 4.0) -> DataFrame:
