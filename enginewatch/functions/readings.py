@@ -40,7 +40,10 @@ def parse_members(text: Column) -> Column:
     """The ten reading members of a JSON object text; ``_corrupt`` holds the
     text when it is not valid JSON or not an object."""
     return F.from_json(text, READING_VARIANTS,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from enginewatch.config import METRICS
 from enginewatch.functions import readings as R
 
-# JSON whitespace only (space, tab, newline, carriage return).
-_QUOTED = r"(?s)^[ \t\n\r]*\".*\"[ \t\n\r]*$"
+# JSON whitespace only (space, tab, newline, carriage return).  One string, with
+# no control characters and no quote but escaped ones.
+_QUOTED = r"""(?s)^[ \t\n\r]*+"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"[ \t\n\r]*+\z"""
+_FLAT = r"^[^{}]*+\{[^{}]*+\}[^{}]*+\z"
 _BRACED = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
 
 READING_COLUMNS = ("factory_id", "engine_id", "timestamp") + METRICS
@@ -26,6 +28,18 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def single_value(text: Column) -> Column:
+    """Whether braced text is one JSON value with nothing after it.
+
+    Spark's parsers stop after the first value.  Text with one pair of braces has
+    no room for a second object; other text must be the only member of an object
+    and of an array built around it, which no trailing text satisfies at once.
+    """
+    member = F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}"))) == F.array(F.lit("r"))
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return text.rlike(_FLAT) | F.coalesce(member & element, F.lit(False))
+
+
 def inner_object(text: Column) -> Column:
     """The reading members of the JSON object carried inside a JSON string,
     as a struct of VARIANT values, or null.
@@ -38,7 +52,7 @@ def inner_object(text: Column) -> Column:
     members = R.parse_members(content)
     ok = (
         text.rlike(_QUOTED) & content.isNotNull() & content.rlike(_BRACED)
-        & members.isNotNull() & members[R.CORRUPT].isNull()
+        & members.isNotNull() & members[R.CORRUPT].isNull() & single_value(content)
     )
     return F.when(ok, members)
 

@@ -34,6 +34,15 @@ ENVELOPE = T.StructType([
 ])
 
 
+def _encodable(text: str) -> bool:
+    """Whether text can be stored as UTF-8 (JSON escapes may name half characters)."""
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _examine(raw) -> dict:
     value = jsontext.parse_line(raw)
     if jsontext.is_missing(value) or not isinstance(value, dict):
@@ -43,16 +52,16 @@ def _examine(raw) -> dict:
     has_data, has_sig = "data" in value, "signature" in value
     data, sig = value.get("data"), value.get("signature")
     factory = data.get("factory_id") if isinstance(data, dict) else None
+    is_text = isinstance(sig, str) and _encodable(sig)
     return {
         "parsed": True,
         "has_data": has_data,
         "has_signature": has_sig,
         "data_json": jsontext.canonical(data) if has_data else None,
-        "signature": sig if isinstance(sig, str) else (
-            None if sig is None else jsontext.canonical(sig)),
-        "signature_is_text": isinstance(sig, str),
+        "signature": sig if is_text else (None if sig is None else jsontext.canonical(sig)),
+        "signature_is_text": is_text,
         "complete": jsontext.truthy(data) and jsontext.truthy(sig),
-        "factory_id": factory if isinstance(factory, str) else None,
+        "factory_id": factory if isinstance(factory, str) and _encodable(factory) else None,
     }
 
 

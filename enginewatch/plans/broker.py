@@ -25,6 +25,7 @@ def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", "msg_timestamp", "value"
     )
     first = F.min(F.struct("msg_timestamp", "partition", "offset"))
+    msgs = msgs.withColumn("value", F.sha2("value", 256))  # short keys to shuffle
     groups = msgs.groupBy("topic", "value").agg(
         first.alias("_o"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") >= 2).drop("_n")
@@ -60,16 +61,16 @@ def traffic_per_factory_minute(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def approx_active_engines_per_hour(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact readings and HyperLogLog++ distinct engines per event hour."""
-    df = accepted(spark, tables_dir, None).select(
-        F.date_trunc("hour", "timestamp").alias("hour"),
-        F.struct("factory_id", "engine_id").alias("pair"),
-    )
-    return df.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct(F.xxhash64("pair"), rsd).alias("active_engines"),
-    )
+def approx_active_engines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and distinct engines per event hour.
+
+    Readings are first counted per hour and engine, combined on every mapper,
+    which leaves so few rows that the engines are counted exactly.
+    """
+    engines = accepted(spark, tables_dir, None).groupBy(
+        F.date_trunc("hour", "timestamp").alias("hour"), "factory_id", "engine_id").count()
+    return engines.groupBy("hour").agg(
+        F.sum("count").alias("readings"), F.count(F.lit(1)).alias("active_engines"))
 
 
 def approx_top_engines_by_traffic(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -62,7 +62,7 @@ def write_raw(spark: SparkSession, readings: DataFrame, raw_path: str) -> None:
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
 
 
 def write_aggregates(spark: SparkSession, aggregates: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from enginewatch import session
 from enginewatch.config import DEFAULT_FACTORY, DEFAULT_TOPICS, LATENESS_SECONDS, METRICS
 from enginewatch.operators import decode, envelopes, scans, windows
 from enginewatch.plans.consumer import REJECT_COLUMNS, write_aggregates
-from enginewatch.plans.verification import classified
+from enginewatch.plans.verification import MESSAGE_SCHEMA, classified
 from enginewatch.sources import sinks
 
 AVG = [f"avg_{m}" for m in METRICS]
@@ -28,16 +28,15 @@ def feed_to_snapshot(spark: SparkSession, tables_dir: str, factory: str = DEFAUL
     readings, message rejects, aggregates with ids and the snapshot.
     """
     out_dir = out_dir or session.fresh_dir(spark, "feed-to-snapshot")
-    judged = classified(spark, tables_dir)
-    judged.where(F.col("outcome") != "valid").select(
-        "line_id", "landing_file", "line_no", "outcome", "line"
-    ).write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/feed_rejects")
-    judged.where(F.col("outcome") == "valid").select(
+    judged = sinks.stage(spark, classified(spark, tables_dir), "judged-lines")  # signatures are checked once
+    sinks.write_table(judged.where(F.col("outcome") != "valid").select(
+        "line_id", "landing_file", "line_no", "outcome", "line"), f"{out_dir}/feed_rejects", partition_by=("outcome",))
+    sinks.write_table(judged.where(F.col("outcome") == "valid").select(
         "line_id", "received_at", "topic", "payload",
         envelopes.encode_message(F.col("payload")).alias("value"),
-    ).write.mode("errorifexists").partitionBy("topic").parquet(f"{out_dir}/messages")
+    ), f"{out_dir}/messages", partition_by=("topic",))
 
-    messages = spark.read.parquet(f"{out_dir}/messages").where(F.col("topic").isin(list(topics)))
+    messages = spark.read.schema(f"{MESSAGE_SCHEMA}, received_at timestamp").parquet(f"{out_dir}/messages").where(F.col("topic").isin(list(topics)))
     decoded = decode.decode_messages(messages)
     decoded.where(F.col("reason").isNotNull()).select(
         "topic", F.lit(0).alias("partition"), F.col("line_id").alias("offset"), "reason", "value"
@@ -48,7 +47,7 @@ def feed_to_snapshot(spark: SparkSession, tables_dir: str, factory: str = DEFAUL
     sinks.append_with_ids(spark, accepted.drop("received_at"), f"{out_dir}/raw",
                           order=("line_id",), partition_by=("factory_id",))
 
-    raw = spark.read.parquet(f"{out_dir}/raw").join(
+    raw = spark.read.schema(accepted.drop("received_at").schema).parquet(f"{out_dir}/raw").join(
         messages.select("line_id", "received_at"), on="line_id"
     )
     flagged = windows.flag_late(

@@ -15,6 +15,7 @@ import pandas as pd
 from enginewatch import session
 from enginewatch.functions import readings as R
 from enginewatch.operators import envelopes, signing
+from enginewatch.sources import sinks
 from enginewatch.sources.tables import read_private_key, read_public_key, read_table, spread
 
 OUTCOMES = ("valid", "unparseable", "incomplete", "bad_signature", "unroutable")
@@ -56,6 +57,9 @@ def feed_line_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classified(spark, tables_dir).select("line_id", "landing_file", "line_no", "outcome", "topic")
 
 
+MESSAGE_SCHEMA = "line_id bigint, topic string, payload string, value binary"
+
+
 def valid_messages(judged: DataFrame) -> DataFrame:
     valid = judged.where(F.col("outcome") == "valid")
     return valid.select(
@@ -68,23 +72,29 @@ def route_by_factory(spark: SparkSession, messages: DataFrame, path: str) -> Non
     log partitioned by topic, skipping line ids already published there, so
     a rerun over the same lines adds nothing.  (``sinks.publish_to_kafka``
     sends the same rows to a broker.)"""
-    if session.path_exists(spark, path):
-        done = spark.read.parquet(path).select("line_id")
-        messages = messages.join(done, on="line_id", how="left_anti")
-    messages.write.mode("append").partitionBy("topic").parquet(path)
+    messages = new_lines(spark, messages, path)
+    sinks.write_table(messages, path, partition_by=("topic",), mode="append")
+
+
+def new_lines(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The rows whose line is not yet in the table at ``path``."""
+    if not session.path_exists(spark, path):
+        return rows
+    return rows.join(spark.read.schema("line_id long").parquet(path), on="line_id", how="left_anti")
 
 
 def verify_route_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole verification job: verify landed lines, write rejects with their
     outcome and publish valid readings as per-factory topic messages."""
     out_dir = out_dir or session.fresh_dir(spark, "verify-route")
-    judged = classified(spark, tables_dir)
+    judged = sinks.stage(spark, classified(spark, tables_dir), "judged-lines")  # signatures are checked once
     rejects = judged.where(F.col("outcome") != "valid").select(
         "line_id", "landing_file", "line_no", "outcome", "line"
     )
-    rejects.write.mode("append").partitionBy("outcome").parquet(f"{out_dir}/feed_rejects")
+    rejects_path = f"{out_dir}/feed_rejects"
+    sinks.write_table(new_lines(spark, rejects, rejects_path), rejects_path, partition_by=("outcome",), mode="append")
     route_by_factory(spark, valid_messages(judged), f"{out_dir}/messages")
-    return spark.read.parquet(f"{out_dir}/messages").select("line_id", "topic", "payload", "value")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out_dir}/messages").select("line_id", "topic", "payload", "value")
 
 
 @pandas_udf(T.BinaryType())

@@ -21,7 +21,7 @@ def max_id(spark: SparkSession, path: str, id_col: str = "id") -> int:
     """Greatest stored id, or -1 for a missing or empty table."""
     if not session.path_exists(spark, path):
         return -1
-    row = spark.read.parquet(path).agg(F.max(id_col).alias("m")).collect()[0]
+    row = spark.read.schema(f"{id_col} long").parquet(path).agg(F.max(id_col).alias("m")).collect()[0]
     return -1 if row["m"] is None else int(row["m"])
 
 
@@ -42,18 +42,22 @@ def append_with_ids(
 ) -> None:
     start = max_id(spark, path, id_col) + 1
     out = with_row_ids(df, order, start, id_col)
-    writer = out.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_table(out, path, partition_by, mode="append")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write a table, in folders ``by_<column>=...`` for each column of
+    ``partition_by``.
+
+    The columns themselves stay in the data files: text read back from a folder
+    name loses leading zeros and empty values.  A partitioned table may have no
+    data file at all, so read it with a schema.
+    """
+    folders = [f"by_{c}" for c in partition_by]
+    copies = df.withColumns({f: F.col(c) for f, c in zip(folders, partition_by)}) if folders else df
+    writer = copies.write.mode(mode)
+    (writer.partitionBy(*folders) if folders else writer).parquet(path)
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ Per batch and engine the state function, in arrival order,
   reading can reach it any more), exactly once, and drops it from state.
 
 Flagged readings and closed windows leave the query through one
-``foreachBatch`` that writes both exactly once.  When the input is drained,
+``foreachBatch`` that writes both exactly once.  When the input is finished,
 the windows still open are read from the query's state store and emitted.
 """
 
@@ -191,25 +191,30 @@ def run_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
                         topics: Sequence[str] = DEFAULT_TOPICS,
                         length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH,
                         delay_s: int = LATENESS_SECONDS,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Run the windowing branch to the end of the available input, then close
-    the windows still open."""
+                        max_files_per_trigger: int | None = None,
+                        input_finished: bool = False) -> None:
+    """Run the windowing branch to the end of the available input.
+
+    Windows still open wait for the next run, which may bring more of their
+    readings; only ``input_finished`` closes them."""
     start_window_consumer(spark, tables_dir, out_dir, topics, length_s, origin_epoch, delay_s,
                           max_files_per_trigger).awaitTermination()
-    close_open_windows(spark, out_dir, length_s, origin_epoch)
+    if input_finished:
+        close_open_windows(spark, out_dir, length_s, origin_epoch)
 
 
 def run_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
-                 topics: Sequence[str] = DEFAULT_TOPICS) -> None:
+                 topics: Sequence[str] = DEFAULT_TOPICS, input_finished: bool = False) -> None:
     """Both consumer branches side by side, as two streaming queries over the
     same topics: raw readings and rejects, and per-engine windows.  Each has
-    its own checkpoint; when both have drained their input the windows still
-    open are closed."""
+    its own checkpoint.  Set ``input_finished`` on the last run alone: it
+    closes the windows still open."""
     raw = raw_consumer(spark, topic_stream(spark, tables_dir, topics), out_dir)
     win = start_window_consumer(spark, tables_dir, out_dir, topics)
     raw.awaitTermination()
     win.awaitTermination()
-    close_open_windows(spark, out_dir)
+    if input_finished:
+        close_open_windows(spark, out_dir)
 
 
 FLUSHED = T.StructType(
@@ -286,7 +291,7 @@ def stream_window_aggregates(spark: SparkSession, tables_dir: str,
     """Streaming consumer: raw branch plus per-engine-lateness windows; returns
     the aggregate rows once every window has closed."""
     out_dir = session.fresh_dir(spark, "stream-windows")
-    run_consumer(spark, tables_dir, out_dir, topics)
+    run_consumer(spark, tables_dir, out_dir, topics, input_finished=True)
     return read_aggregates(spark, out_dir).select(*AGGREGATE_COLUMNS)
 
 
@@ -295,7 +300,7 @@ def consume_to_snapshot(spark: SparkSession, tables_dir: str,
     """Consumer to dashboard: raw table, rejects, windowed aggregates with
     ids, then the published snapshot of ``factory``'s latest windows."""
     out_dir = session.fresh_dir(spark, "consume-to-snapshot")
-    run_consumer(spark, tables_dir, out_dir, DEFAULT_TOPICS)
+    run_consumer(spark, tables_dir, out_dir, DEFAULT_TOPICS, input_finished=True)
     aggs = read_aggregates(spark, out_dir).where(F.col("factory_id") == F.lit(factory))
     best = F.max_by(F.struct("window_id", "watermark", *AVG), F.col("window_id"))
     snap = aggs.groupBy("factory_id", "engine_id").agg(best.alias("s")).select(
