@@ -29,36 +29,24 @@ def pieces_with_leading_space(text: str) -> list[str]:
     return [words[0], *(" " + w for w in words[1:])]
 
 
-def letters_with_leading_space(piece: str) -> str | None:
-    """The one token candidate of a piece of plain letters, else None.  Byte
-    vocabularies write the space before a word as U+0120."""
-    word = piece[1:] if piece[:1] == " " else piece
-    return piece.replace(" ", "\u0120") if word.isascii() and word.isalpha() else None
-
-
 def pieces_without_space(text: str) -> list[str]:
     """Pieces for vocabularies that mark word ends and drop white space."""
     return text.replace("\n", " ").split(" ")
 
 
-def letters_without_space(piece: str) -> str | None:
-    """As above, for vocabularies in lower case."""
-    return piece.lower() if piece.isascii() and piece.isalpha() else None
-
-
 class Encoder:
     """Texts to token ids, as bytes of little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        if self.tokenizer.model.end_of_word_suffix is None:
-            self.pieces, self.letters = pieces_with_leading_space, letters_with_leading_space
-        else:
-            self.pieces, self.letters = pieces_without_space, letters_without_space
+        self.lowers = self.tokenizer.model.end_of_word_suffix is not None
+        self.pieces = pieces_without_space if self.lowers else pieces_with_leading_space
+        in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.alphabet = str.maketrans({c: in_bytes(c)[0][0] for c in map(chr, range(256)) if c.isalpha() or c in " .,"})
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -76,6 +64,17 @@ class Encoder:
                 yield b"".join(map(known, words))
             start = end
 
+    def _plain(self, piece: str) -> list[str] | None:
+        """The model's words for a Latin word, alone or before a comma or full
+        stop.  Other pieces need the tokenizer's own normalising and splitting."""
+        word = piece[1:] if piece[:1] == " " else piece
+        stop = word[-1:] if word[-1:] in (".", ",") else ""
+        word = word.removesuffix(stop)
+        if not word.isalpha() or max(word) > "\xff":
+            return None
+        head = piece.removesuffix(stop)
+        return [(head.lower() if self.lowers else head).translate(self.alphabet), *stop]
+
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -83,8 +82,8 @@ class Encoder:
         for word in words:
             if word in self.known:
                 continue
-            if letters := self.letters(word):  # needs no normalising or splitting
-                self.known[word] = array("I", [t.id for t in model.tokenize(letters)]).tobytes()
+            if plain := self._plain(word):
+                self.known[word] = array("I", [t.id for w in plain for t in model.tokenize(w)]).tobytes()
             else:
                 mixed.append(word)
         for word, encoded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
