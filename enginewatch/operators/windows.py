@@ -142,6 +142,7 @@ def flag_late(
     arrival: Sequence[str] = ARRIVAL_ORDER,
     segment: Column | None = None,
     segment_s: int = 3600,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """Per-key event clock: add ``key_clock`` and ``late``.
 
@@ -154,6 +155,8 @@ def flag_late(
     many tasks and only one small row per key and segment crosses between
     them.  ``segment`` must not decrease along ``arrival``; by default it
     buckets the first arrival column, a broker timestamp, by ``segment_s``.
+    ``newest`` (the key and ``newest``) brings the greatest timestamps of
+    readings that arrived before all of these.
     """
     from enginewatch.operators import scans
 
@@ -164,6 +167,9 @@ def flag_late(
         readings, keys=(key,), order=arrival, value="timestamp", segment=segment,
         out="_prev_max", inclusive=False,
     )
+    if newest is not None:
+        prev_max = prev_max.join(newest, key, "left").withColumn(
+            "_prev_max", F.greatest("_prev_max", "newest")).drop("newest")
     clock = F.col("_prev_max") - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
     out = prev_max.withColumn("key_clock", clock).drop("_prev_max")
     return out.withColumn(

@@ -25,10 +25,16 @@ def max_id(spark: SparkSession, path: str, id_col: str = "id") -> int:
     return -1 if row["m"] is None else int(row["m"])
 
 
-def with_row_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id") -> DataFrame:
-    """Add unique ids >= start that increase with ``order``."""
+def with_row_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id",
+                 spacing: int = 1 << 33) -> DataFrame:
+    """Add unique ids >= start that increase with ``order``.
+
+    Each partition of the sorted rows has ``spacing`` ids to itself.  Where the
+    number of rows is known, pass it: small batches then use up few ids.
+    """
     ordered = df.orderBy(*[F.col(c) for c in order])
-    ids = F.lit(start) + F.monotonically_increasing_id()
+    place = F.monotonically_increasing_id()  # partition in the upper bits, position in the lower 33
+    ids = F.lit(start) + F.shiftright(place, 33) * F.lit(spacing) + place.bitwiseAND((1 << 33) - 1)
     return ordered.select(ids.alias(id_col), *df.columns)
 
 

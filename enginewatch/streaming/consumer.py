@@ -10,6 +10,7 @@ replaced with a processing-time trigger for a continuously running job.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enginewatch import session
-from enginewatch.config import ARRIVAL_ORDER, DEFAULT_TOPICS, VIBRATION_ALARM
+from enginewatch.config import ARRIVAL_ORDER, DEFAULT_TOPICS, METRICS, VIBRATION_ALARM
 from enginewatch.operators import decode
 from enginewatch.plans.consumer import RAW_COLUMNS, RAW_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA
-from enginewatch.sources import sinks
 from enginewatch.sources.tables import table_path
 from enginewatch.streaming import batches, sources
 
@@ -40,29 +40,24 @@ def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | N
     return df.repartition(spark.sparkContext.defaultParallelism)
 
 
-def raw_consumer(spark: SparkSession, messages: DataFrame, out_dir: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Start the raw branch: accepted readings to ``<out>/raw`` (ids
-    increasing in arrival order, partitioned by factory and date), rejects
+def store_messages(spark: SparkSession, messages: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Decode a batch of messages once: accepted readings go to ``<out>/raw``
+    (ids increasing in arrival order, partitioned by factory and date), rejects
     with their reason to ``<out>/rejects``.  No lateness rule applies here."""
-    raw_path, rejects_path = f"{out_dir}/raw", f"{out_dir}/rejects"
+    decoded = decode.decode_messages(messages).persist()
+    accepted = decoded.where(F.col("reason").isNull()).select(
+        *ARRIVAL_ORDER, *decode.READING_COLUMNS, F.to_date("timestamp").alias("date"))
+    batches.append_with_ids(spark, accepted, ARRIVAL_ORDER, f"{out_dir}/raw", batch_id, partition_by=("factory_id", "date"))
+    rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    batches.write_once(spark, rejects, f"{out_dir}/rejects", batch_id, partition_by=("topic",))
+    decoded.unpersist()
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.decode_messages(batch).persist()
-        accepted = decoded.where(F.col("reason").isNull()).select(
-            *ARRIVAL_ORDER, *decode.READING_COLUMNS
-        )
-        start = batches.max_id_before(spark, raw_path, batch_id) + 1
-        rows = sinks.with_row_ids(accepted, ARRIVAL_ORDER, start).withColumn(
-            "date", F.to_date("timestamp")
-        )
-        batches.write_once(spark, rows, raw_path, batch_id, partition_by=("factory_id", "date"))
-        rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-        batches.write_once(spark, rejects, rejects_path, batch_id, partition_by=("topic",))
-        decoded.unpersist()
 
+def raw_consumer(spark: SparkSession, messages: DataFrame, out_dir: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start the raw branch over any stream of topic messages."""
     return (
-        messages.writeStream.foreachBatch(each)
+        messages.writeStream.foreachBatch(lambda batch, batch_id: store_messages(spark, batch, batch_id, out_dir))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/raw")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -114,15 +109,19 @@ def stream_message_rejects(spark: SparkSession, tables_dir: str,
 
 def consumer_restart_resume(spark: SparkSession, tables_dir: str,
                             topics: Sequence[str] = DEFAULT_TOPICS,
-                            out_dir: str | None = None) -> DataFrame:
-    """Run the raw consumer, then restart it from its own checkpoint.
+                            out_dir: str | None = None, whole_batches: int = 0) -> DataFrame:
+    """Stop the raw consumer in the middle of a batch, then let it finish.
 
-    The restarted run resumes after the last committed batch, so the raw
-    table equals one uninterrupted run: no row twice, ids unique.
+    It reads file by file and is stopped once ``whole_batches`` are done and the
+    next has begun.  The second run repeats the batch that was cut off, so the
+    raw table equals one uninterrupted run: no row twice, ids unique.
     """
     out_dir = out_dir or session.fresh_dir(spark, "consumer-restart")
-    run_raw_consumer(spark, tables_dir, out_dir, topics)
-    run_raw_consumer(spark, tables_dir, out_dir, topics)
+    query = raw_consumer(spark, topic_stream(spark, tables_dir, topics, max_files_per_trigger=1), out_dir)
+    while query.isActive and not session.path_exists(spark, f"{out_dir}/_checkpoints/raw/offsets/{whole_batches}"):
+        time.sleep(0.05)
+    query.stop()
+    run_raw_consumer(spark, tables_dir, out_dir, topics, max_files_per_trigger=1)
     return read_raw(spark, out_dir)
 
 
@@ -207,42 +206,29 @@ def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60
     )
 
 
+CURRENT_STATE = "factory_id string, engine_id string, timestamp timestamp, " + ", ".join(f"{m} double" for m in METRICS)
+ARRIVAL = "msg_timestamp timestamp, topic string, partition int, offset bigint"
+
+
 def stream_latest_reading_per_engine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each factory engine's newest reading, kept current by a streaming
-    aggregate (Spark's state store holds one row per engine) and upserted
-    into a current-state table after every batch."""
+    """Each factory engine's newest reading, kept current as messages arrive.
+
+    Every batch merges its readings into the state table that the batch before
+    left and writes the next one, with a row per factory and engine.  Readers
+    take the newest; a late reading never replaces a newer one.
+    """
     out_dir = session.fresh_dir(spark, "latest-reading")
-    readings = decode.accepted_readings(topic_stream(spark, tables_dir, None))
-    values = ("timestamp", "temp_air", "temp_oil", "temp_exhaust", "vibration",
-              "pressure_1", "pressure_2", "rpm")
-    order = F.struct(F.col("timestamp"), *[F.col(c) for c in ARRIVAL_ORDER])
-    latest = readings.groupBy("factory_id", "engine_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("r")
-    )
-    state_path = f"{out_dir}/current"
+    table, schema = f"{out_dir}/current", f"{CURRENT_STATE}, {ARRIVAL}"
+    columns = [*decode.READING_COLUMNS, *ARRIVAL_ORDER]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("factory_id", "engine_id", *[F.col("r")[c].alias(c) for c in values])
-        batches.write_once(spark, updated, state_path, batch_id)
-
-    q = (
-        latest.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/latest")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return current_state(spark, state_path, values)
-
-
-def current_state(spark: SparkSession, state_path: str, values: Sequence[str]) -> DataFrame:
-    """The state table as of the last batch: per key, the row from the
-    newest batch that updated it."""
-    versions = batches.read(spark, state_path)
-    if versions is None:
-        schema = "factory_id string, engine_id string, timestamp timestamp, " + ", ".join(
-            f"{c} double" for c in values if c != "timestamp")
-        return spark.createDataFrame([], schema)
-    best = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
-    g = versions.groupBy("factory_id", "engine_id").agg(best.alias("r"))
-    return g.select("factory_id", "engine_id", *[F.col("r")[c].alias(c) for c in values])
+        rows = decode.accepted_readings(batch).select(*columns).union(
+            batches.read_batch(spark, table, batch_id - 1, schema).select(*columns))
+        newest = F.max_by(F.struct(*columns), F.struct("timestamp", *ARRIVAL_ORDER)).alias("r")
+        batches.write_once(spark, rows.groupBy("factory_id", "engine_id").agg(newest).select("r.*"), table, batch_id)
+
+    checkpoint = f"{out_dir}/_checkpoints/latest"
+    (topic_stream(spark, tables_dir, None).writeStream.foreachBatch(upsert)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    return batches.read_batch(spark, table, batches.last_committed_batch(spark, checkpoint), schema).select(
+        *decode.READING_COLUMNS)

@@ -3,188 +3,105 @@
 Spark's own watermark is one clock per query: a busy engine would make a
 quiet engine's readings late.  The consumer keeps one clock per engine
 instead: a reading is late when its timestamp is more than the allowance
-behind the greatest timestamp of that engine's earlier arrivals.  That state
-is one number per engine plus the engine's open windows, kept by
-``applyInPandasWithState``.
+behind the greatest timestamp of that engine's earlier arrivals.
 
-Per batch and engine the state function, in arrival order,
+Every micro-batch
 
-* flags each reading late or on time and adds on-time ones to their window;
-* emits every window whose end the engine's clock has passed (no on-time
-  reading can reach it any more), exactly once, and drops it from state.
+* stores its readings and rejects, from one decode of the messages;
+* flags its readings late or on time, going on from the clocks that the
+  batch before left;
+* adds on-time readings to the windows that the batch before left open, and
+  stores each window once its engine's clock has passed its end.
 
-Flagged readings and closed windows leave the query through one
-``foreachBatch`` that writes both exactly once.  When the input is finished,
-the windows still open are read from the query's state store and emitted.
+Clocks and open windows are tables with a version per batch, so a batch costs
+the same however long the job has been running, and a busy engine's readings
+spread over many tasks.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from enginewatch import session
 from enginewatch.config import (
-    DEFAULT_TOPICS, LATENESS_SECONDS, METRICS, WINDOW_ORIGIN_EPOCH, WINDOW_SECONDS,
+    ARRIVAL_ORDER, DEFAULT_FACTORY, DEFAULT_TOPICS, LATENESS_SECONDS, METRICS, WINDOW_ORIGIN_EPOCH, WINDOW_SECONDS,
 )
-from enginewatch.operators import decode, windows
+from enginewatch.operators import windows
 from enginewatch.plans.consumer import AGGREGATE_COLUMNS
 from enginewatch.sources import sinks
 from enginewatch.streaming import batches
-from enginewatch.streaming.consumer import raw_consumer, topic_stream
+from enginewatch.streaming.consumer import ARRIVAL, CURRENT_STATE, store_messages, topic_stream
 
-_US = 1_000_000
 AVG = [f"avg_{m}" for m in METRICS]
+READINGS = f"{ARRIVAL}, {CURRENT_STATE}"
+CLOCKS = "engine_id string, newest timestamp"
+WINDOWS = ("engine_id string, window_id bigint, first struct<timestamp: timestamp, msg_timestamp: timestamp, "
+           "topic: string, partition: int, offset: bigint, factory_id: string>, readings bigint, "
+           + ", ".join(f"{m} double" for m in METRICS) + ", closed boolean")
+AGGREGATES = ("id bigint, factory_id string, engine_id string, window_id bigint, window_start timestamp, "
+              "window_end timestamp, watermark timestamp, " + ", ".join(f"{a} double" for a in AVG) + ", batch_size int")
 
-OUTPUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("engine_id", T.StringType()),
-        T.StructField("window_id", T.LongType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("arrival_us", T.LongType()),
-        T.StructField("factory_id", T.StringType()),
-        T.StructField("ts_us", T.LongType()),
-        *[T.StructField(m, T.DoubleType()) for m in METRICS],
-        T.StructField("late", T.BooleanType()),
-        T.StructField("clock_us", T.LongType()),
-        *[T.StructField(a, T.DoubleType()) for a in AVG],
-        T.StructField("batch_size", T.IntegerType()),
-    ]
-)
-STATE = T.StructType([
-    T.StructField("max_ts_us", T.LongType()),
-    T.StructField("open_windows", T.StringType()),
-])
-
-
-def _state_function(length_s: int, origin_epoch: int, delay_s: int):
-    length_us, origin_us, delay_us = length_s * _US, origin_epoch * _US, delay_s * _US
-
-    def window_of(ts_us: int) -> int:
-        return (ts_us - origin_us) // length_us
-
-    def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        engine = key[0]
-        max_ts, open_windows = None, {}
-        if state.exists:
-            max_ts, text = state.get
-            open_windows = {int(k): v for k, v in json.loads(text).items()}
-        out = []
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        rows = rows.sort_values(["arrival_us", "topic", "partition", "offset"], kind="mergesort")
-        for r in rows.itertuples(index=False):
-            ts, arrival = int(r.ts_us), int(r.arrival_us)
-            part, offset = int(r.partition), int(r.offset)
-            values = [float(getattr(r, m)) for m in METRICS]
-            clock = None if max_ts is None else max_ts - delay_us
-            late = clock is not None and ts < clock
-            wid = window_of(ts)
-            rec = {"kind": "reading", "engine_id": engine, "window_id": wid, "topic": r.topic,
-                   "partition": part, "offset": offset, "arrival_us": arrival,
-                   "factory_id": r.factory_id, "ts_us": ts, "late": late, "clock_us": clock}
-            rec.update(zip(METRICS, values))
-            out.append(rec)
-            if not late:
-                first = [ts, arrival, r.topic, part, offset]
-                w = open_windows.get(wid)
-                if w is None:
-                    open_windows[wid] = [1, values, first, r.factory_id]
-                else:
-                    w[0] += 1
-                    w[1] = [a + b for a, b in zip(w[1], values)]
-                    if first < w[2]:
-                        w[2], w[3] = first, r.factory_id
-            max_ts = ts if max_ts is None else max(max_ts, ts)
-        if max_ts is not None:
-            clock = max_ts - delay_us
-            for wid in sorted(open_windows):
-                end_us = origin_us + (wid + 1) * length_us
-                if end_us <= clock:
-                    n, sums, _, label = open_windows.pop(wid)
-                    rec = {"kind": "window", "engine_id": engine, "window_id": wid,
-                           "factory_id": label, "batch_size": n}
-                    for a, s in zip(AVG, sums):
-                        rec[a] = s / n
-                    out.append(rec)
-            state.update((max_ts, json.dumps({str(k): v for k, v in open_windows.items()})))
-        if out:
-            yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
-
-    return run
-
-
-def window_stream(readings: DataFrame, length_s: int = WINDOW_SECONDS,
-                  origin_epoch: int = WINDOW_ORIGIN_EPOCH,
-                  delay_s: int = LATENESS_SECONDS) -> DataFrame:
-    """Flagged readings and closed windows of a stream of accepted readings."""
-    prepared = readings.select(
-        "engine_id", "topic", "partition", "offset",
-        F.unix_micros("msg_timestamp").alias("arrival_us"), "factory_id",
-        F.unix_micros("timestamp").alias("ts_us"), *METRICS,
-    )
-    return prepared.groupBy("engine_id").applyInPandasWithState(
-        _state_function(length_s, origin_epoch, delay_s), OUTPUT, STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def _window_rows(df: DataFrame, length_s: int, origin_epoch: int) -> DataFrame:
+#: Seconds of arrivals of one engine that a task flags at once.
+ARRIVALS_PER_TASK = 60
+
+
+def _means(state: DataFrame, length_s: int, origin_epoch: int) -> DataFrame:
+    """Aggregate rows of windows kept as sums."""
     start, end = windows.window_bounds(F.col("window_id"), length_s, origin_epoch)
-    return df.select(
-        "factory_id", "engine_id", "window_id", start.alias("window_start"), end.alias("window_end"),
-        windows.window_label(F.col("window_id")).alias("watermark"), *AVG, "batch_size",
-    )
+    return state.select(
+        F.col("first.factory_id").alias("factory_id"), "engine_id", "window_id", start.alias("window_start"),
+        end.alias("window_end"), windows.window_label(F.col("window_id")).alias("watermark"),
+        *[(F.col(m) / F.col("readings")).alias(a) for m, a in zip(METRICS, AVG)],
+        F.col("readings").cast("int").alias("batch_size"))
 
 
-def start_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
-                          topics: Sequence[str] = DEFAULT_TOPICS,
+def start_window_consumer(spark: SparkSession, messages: DataFrame, out_dir: str,
                           length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH,
-                          delay_s: int = LATENESS_SECONDS,
-                          max_files_per_trigger: int | None = None,
-                          trigger: dict | None = None):
-    """Start the windowing branch.  Writes ``<out>/flags`` (every reading with
-    its late flag, partitioned by it, so late readings have their own
-    folder) and ``<out>/aggregates`` (closed windows with row ids)."""
-    flags_path, agg_path = f"{out_dir}/flags", f"{out_dir}/aggregates"
-    flush_path = f"{out_dir}/aggregates_closed_at_end"
-    readings = decode.accepted_readings(topic_stream(spark, tables_dir, topics, max_files_per_trigger))
+                          delay_s: int = LATENESS_SECONDS, trigger: dict | None = None) -> StreamingQuery:
+    """Start the consumer over any stream of topic messages, such as
+    ``sources.kafka_topics``.
 
+    Below ``out_dir`` it writes ``raw`` and ``rejects``, ``flags`` (every reading
+    with its late flag, in a folder for each), and ``aggregates`` (closed windows
+    with row ids).
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        flags = batch.where(F.col("kind") == "reading").select(
-            "topic", "partition", "offset", F.timestamp_micros("arrival_us").alias("msg_timestamp"),
-            "factory_id", "engine_id", F.timestamp_micros("ts_us").alias("timestamp"), *METRICS,
-            "late", F.timestamp_micros("clock_us").alias("key_clock"),
-        )
-        batches.write_once(spark, flags, flags_path, batch_id, partition_by=("late",))
-        closed = _window_rows(batch.where(F.col("kind") == "window"), length_s, origin_epoch)
-        flushed = batches.read(spark, flush_path, ["engine_id", "window_id"])
-        if flushed is not None:
-            # Closed at the end of an earlier run: emitted already.
-            closed = closed.join(flushed, on=["engine_id", "window_id"], how="left_anti")
-        start = max(batches.max_id_before(spark, agg_path, batch_id),
-                    batches.max_id_before(spark, flush_path)) + 1
-        batches.write_once(spark, sinks.with_row_ids(closed, ("window_id", "engine_id"), start),
-                           agg_path, batch_id)
-        batch.unpersist()
-
-    q = (
-        window_stream(readings, length_s, origin_epoch, delay_s)
-        .writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/windows")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    return q
+        store_messages(spark, batch, batch_id, out_dir)
+        readings = batches.read_batch(spark, f"{out_dir}/raw", batch_id, READINGS)
+        clocks = batches.read_batch(spark, f"{out_dir}/clocks", batch_id - 1, CLOCKS)
+        flags = windows.flag_late(readings, delay_s=delay_s, segment_s=ARRIVALS_PER_TASK, newest=clocks)
+        batches.write_once(spark, flags, f"{out_dir}/flags", batch_id, partition_by=("late",))
+        seen = readings.select("engine_id", F.col("timestamp").alias("newest")).union(clocks)
+        batches.write_once(spark, seen.groupBy("engine_id").agg(F.max("newest").alias("newest")), f"{out_dir}/clocks", batch_id)
+
+        on_time = batches.read_batch(spark, f"{out_dir}/flags", batch_id, f"{READINGS}, late boolean").where("not late")
+        added = on_time.select(
+            "engine_id", windows.window_number(F.col("timestamp"), length_s, origin_epoch).alias("window_id"),
+            F.struct("timestamp", *ARRIVAL_ORDER, "factory_id").alias("first"), F.lit(1).cast("long").alias("readings"), *METRICS)
+        waiting = batches.read_batch(spark, f"{out_dir}/windows", batch_id - 1, WINDOWS).where("not closed").drop("closed")
+        merged = added.union(waiting).groupBy("engine_id", "window_id").agg(
+            F.min("first").alias("first"), *[F.sum(c).alias(c) for c in ("readings", *METRICS)])
+        _, end = windows.window_bounds(F.col("window_id"), length_s, origin_epoch)
+        passed = end <= F.col("newest") - F.make_dt_interval(secs=F.lit(delay_s))
+        now = batches.read_batch(spark, f"{out_dir}/clocks", batch_id, CLOCKS)
+        batches.write_once(spark, merged.join(now, "engine_id").withColumn("closed", passed).drop("newest"),
+                           f"{out_dir}/windows", batch_id)
+
+        closed = _means(batches.read_batch(spark, f"{out_dir}/windows", batch_id, WINDOWS).where("closed"), length_s, origin_epoch)
+        at_end = batches.read(spark, f"{out_dir}/aggregates_closed_at_end", schema=AGGREGATES)
+        last = at_end.agg(F.max("id")).first()[0]
+        if last is not None:  # the input had been declared finished, yet went on
+            closed = closed.join(at_end, ["engine_id", "window_id"], "left_anti")
+        batches.append_with_ids(spark, closed.select(*AGGREGATE_COLUMNS), ("window_id", "engine_id"), f"{out_dir}/aggregates",
+                                batch_id, least_id=0 if last is None else last + 1)
+
+    return (messages.writeStream.foreachBatch(each)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/windows")
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -193,119 +110,64 @@ def run_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
                         delay_s: int = LATENESS_SECONDS,
                         max_files_per_trigger: int | None = None,
                         input_finished: bool = False) -> None:
-    """Run the windowing branch to the end of the available input.
+    """Run the consumer to the end of the stored log.
 
     Windows still open wait for the next run, which may bring more of their
     readings; only ``input_finished`` closes them."""
-    start_window_consumer(spark, tables_dir, out_dir, topics, length_s, origin_epoch, delay_s,
-                          max_files_per_trigger).awaitTermination()
+    messages = topic_stream(spark, tables_dir, topics, max_files_per_trigger)
+    start_window_consumer(spark, messages, out_dir, length_s, origin_epoch, delay_s).awaitTermination()
     if input_finished:
         close_open_windows(spark, out_dir, length_s, origin_epoch)
 
 
-def run_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
-                 topics: Sequence[str] = DEFAULT_TOPICS, input_finished: bool = False) -> None:
-    """Both consumer branches side by side, as two streaming queries over the
-    same topics: raw readings and rejects, and per-engine windows.  Each has
-    its own checkpoint.  Set ``input_finished`` on the last run alone: it
-    closes the windows still open."""
-    raw = raw_consumer(spark, topic_stream(spark, tables_dir, topics), out_dir)
-    win = start_window_consumer(spark, tables_dir, out_dir, topics)
-    raw.awaitTermination()
-    win.awaitTermination()
-    if input_finished:
-        close_open_windows(spark, out_dir)
-
-
-FLUSHED = T.StructType(
-    [T.StructField("factory_id", T.StringType()), T.StructField("engine_id", T.StringType()),
-     T.StructField("window_id", T.LongType())]
-    + [T.StructField(a, T.DoubleType()) for a in AVG]
-    + [T.StructField("batch_size", T.IntegerType())]
-)
-
-
-def _open_window_rows(states: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in states:
-        out = []
-        for engine, text in zip(pdf["engine_id"], pdf["open_windows"]):
-            if text is None:
-                continue
-            for wid, (n, sums, _first, label) in json.loads(text).items():
-                rec = {"factory_id": label, "engine_id": engine, "window_id": int(wid),
-                       "batch_size": int(n)}
-                rec.update({a: s / n for a, s in zip(AVG, sums)})
-                out.append(rec)
-        yield pd.DataFrame(out, columns=FLUSHED.fieldNames())
-
-
 def close_open_windows(spark: SparkSession, out_dir: str, length_s: int = WINDOW_SECONDS,
                        origin_epoch: int = WINDOW_ORIGIN_EPOCH) -> None:
-    """End of input: emit the windows still open, once.
-
-    They are read from the query's own state store (Spark's state data
-    source), which holds one row per engine with its open windows, so the
-    step costs the size of the state, not of the history.  They go to their
-    own table, keyed by the last committed micro-batch: a rerun at the same
-    point finds them written, and if the stream later resumes it skips the
-    windows closed here.
-    """
-    checkpoint = f"{out_dir}/_checkpoints/windows"
-    agg_path, flush_path = f"{out_dir}/aggregates", f"{out_dir}/aggregates_closed_at_end"
-    position = batches.last_committed_batch(spark, checkpoint)
-    if position is None or batches.committed(spark, flush_path, position):
+    """End of input: store the windows still open, once.
+
+    They go to a table of their own under the last batch's number, so that a
+    rerun finds them written."""
+    position = batches.last_committed_batch(spark, f"{out_dir}/_checkpoints/windows")
+    table = f"{out_dir}/aggregates_closed_at_end"
+    if position is None or batches.committed(spark, table, position):
         return
-    state = spark.read.format("statestore").load(checkpoint).select(
-        F.col("key.engine_id").alias("engine_id"),
-        F.col("value.groupState.open_windows").alias("open_windows"),
-    )
-    still_open = _window_rows(state.mapInPandas(_open_window_rows, FLUSHED), length_s, origin_epoch)
-    for table in (agg_path, flush_path):
-        done = batches.read(spark, table, ["engine_id", "window_id"])
-        if done is not None:
-            still_open = still_open.join(done, on=["engine_id", "window_id"], how="left_anti")
-    start = max(batches.max_id_before(spark, agg_path), batches.max_id_before(spark, flush_path)) + 1
-    rows = sinks.with_row_ids(still_open.select(*AGGREGATE_COLUMNS), ("window_id", "engine_id"), start)
-    batches.write_once(spark, rows, flush_path, position)
+    done = batches.read(spark, table, schema=AGGREGATES)
+    last = done.agg(F.max("id")).first()[0]
+    following = batches.read_batch(spark, f"{out_dir}/aggregates_next_id", position, "next_id long").first().next_id
+    waiting = batches.read_batch(spark, f"{out_dir}/windows", position, WINDOWS).where("not closed")
+    rows = _means(waiting, length_s, origin_epoch).join(done, ["engine_id", "window_id"], "left_anti").select(*AGGREGATE_COLUMNS)
+    start = max(following, 0 if last is None else last + 1)
+    batches.write_once(spark, sinks.with_row_ids(rows, ("window_id", "engine_id"), start, spacing=rows.count()), table, position)
 
 
 def read_aggregates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every emitted window: closed by the stream or at the end of input."""
-    cols = ["id", *AGGREGATE_COLUMNS]
-    parts = [batches.read(spark, f"{out_dir}/{t}", cols)
-             for t in ("aggregates", "aggregates_closed_at_end")]
-    parts = [p for p in parts if p is not None]
-    if not parts:
-        schema = ("id bigint, factory_id string, engine_id string, window_id bigint, "
-                  "window_start timestamp, window_end timestamp, watermark timestamp, "
-                  + ", ".join(f"{a} double" for a in AVG) + ", batch_size int")
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every stored window: closed by the stream or at the end of input."""
+    columns = ["id", *AGGREGATE_COLUMNS]
+    closed, at_end = (batches.read(spark, f"{out_dir}/{t}", columns, AGGREGATES)
+                      for t in ("aggregates", "aggregates_closed_at_end"))
+    return closed.union(at_end)
+
+
+def latest_windows(aggregates: DataFrame, factory: str) -> DataFrame:
+    """The newest window of each engine that is labelled with ``factory``."""
+    columns = ("window_id", "watermark", *AVG, "batch_size")
+    return (aggregates.where(F.col("factory_id") == factory).groupBy("factory_id", "engine_id")
+            .agg(F.max_by(F.struct(*columns), "window_id").alias("w")).select("factory_id", "engine_id", "w.*"))
 
 
 def stream_window_aggregates(spark: SparkSession, tables_dir: str,
                              topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
-    """Streaming consumer: raw branch plus per-engine-lateness windows; returns
-    the aggregate rows once every window has closed."""
+    """Streaming consumer: raw table, rejects and per-engine-lateness windows;
+    returns the aggregate rows once every window has closed."""
     out_dir = session.fresh_dir(spark, "stream-windows")
-    run_consumer(spark, tables_dir, out_dir, topics, input_finished=True)
+    run_window_consumer(spark, tables_dir, out_dir, topics, input_finished=True)
     return read_aggregates(spark, out_dir).select(*AGGREGATE_COLUMNS)
 
 
 def consume_to_snapshot(spark: SparkSession, tables_dir: str,
-                        factory: str = "factory_001") -> DataFrame:
+                        factory: str = DEFAULT_FACTORY) -> DataFrame:
     """Consumer to dashboard: raw table, rejects, windowed aggregates with
     ids, then the published snapshot of ``factory``'s latest windows."""
     out_dir = session.fresh_dir(spark, "consume-to-snapshot")
-    run_consumer(spark, tables_dir, out_dir, DEFAULT_TOPICS, input_finished=True)
-    aggs = read_aggregates(spark, out_dir).where(F.col("factory_id") == F.lit(factory))
-    best = F.max_by(F.struct("window_id", "watermark", *AVG), F.col("window_id"))
-    snap = aggs.groupBy("factory_id", "engine_id").agg(best.alias("s")).select(
-        "factory_id", "engine_id", F.col("s.window_id").alias("window_id"),
-        F.col("s.watermark").alias("watermark"), *[F.col("s")[a].alias(a) for a in AVG],
-    )
-    snap.write.mode("errorifexists").parquet(f"{out_dir}/snapshot")
+    run_window_consumer(spark, tables_dir, out_dir, DEFAULT_TOPICS, input_finished=True)
+    latest_windows(read_aggregates(spark, out_dir), factory).drop("batch_size").write.parquet(f"{out_dir}/snapshot")
     return spark.read.parquet(f"{out_dir}/snapshot")

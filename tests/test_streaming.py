@@ -116,7 +116,7 @@ def test_streamed_verification_equals_batch(spark, small_tables):
 
 def test_window_consumer_rerun_emits_nothing_twice(spark, tiny_tables):
     out = session.fresh_dir(spark, "window-rerun")
-    stream_windows.run_consumer(spark, tiny_tables, out, input_finished=True)
+    stream_windows.run_window_consumer(spark, tiny_tables, out, input_finished=True)
     first = stream_windows.read_aggregates(spark, out)
     n = first.count()
     assert first.select("engine_id", "window_id").distinct().count() == n
