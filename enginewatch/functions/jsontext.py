@@ -20,15 +20,15 @@ def _reject_constant(name: str) -> Any:
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-def parse_line(raw: bytes | None) -> Any:
+def parse_line(raw: bytes | None, constants: bool = False) -> Any:
     """The JSON value of a UTF-8 line, or _MISSING when it is not one.
 
-    Standard JSON only: NaN and Infinity are rejected.
+    Standard JSON only, unless ``constants`` admits NaN and Infinity.
     """
     if raw is None:
         return _MISSING
     try:
-        return json.loads(bytes(raw).decode("utf-8"), parse_constant=_reject_constant)
+        return json.loads(bytes(raw).decode("utf-8"), parse_constant=None if constants else _reject_constant)
     except (UnicodeDecodeError, ValueError, RecursionError):
         return _MISSING
 
@@ -46,3 +46,8 @@ def truthy(value: Any) -> bool:
 
 def is_missing(value: Any) -> bool:
     return value is _MISSING
+
+
+def without_constants(text: str) -> str:
+    """The JSON text with null for NaN and Infinity, which standard JSON lacks."""
+    return json.dumps(json.loads(text, parse_constant=lambda name: None))

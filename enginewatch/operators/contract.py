@@ -8,6 +8,8 @@ rule per row; ``conforming`` and ``violations`` split on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ TABLES = {"raw": RAW_TABLE, "aggregate": AGGREGATE_TABLE}
 IDENTIFIERS = ("factory_id", "engine_id")
 
 
-def enforce(df: DataFrame, table: str) -> DataFrame:
-    """Columns of ``table`` in its types, plus ``violation`` (null when the row
+def enforce(df: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Columns of ``table`` in its types and those to ``keep``, plus ``violation`` (null when the row
     conforms): missing_<id>, long_<id>, or bad_<column> for a value that
     does not cast."""
     schema = TABLES[table]
@@ -44,7 +46,7 @@ def enforce(df: DataFrame, table: str) -> DataFrame:
             checks = [(F.col(name).isNotNull() & cast.isNull(), f"bad_{name}")]
         for cond, label in checks:
             rule = F.when(cond, F.lit(label)) if rule is None else rule.when(cond, F.lit(label))
-    return df.select(*cols, rule.alias("violation"))
+    return df.select(*keep, *cols, rule.alias("violation"))
 
 
 def conforming(df: DataFrame, table: str) -> DataFrame:

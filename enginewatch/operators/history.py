@@ -303,3 +303,62 @@ def backfill_windows(raw: DataFrame, keys: Sequence[str] = PAIR,
     the factory label is the first reading's, ties broken by row id."""
     return windows.window_means(complete_readings(raw), keys=keys, length_s=length_s,
                                 origin_epoch=origin_epoch, arrival=("id",))
+
+
+def finite(value: Column) -> Column:
+    """The value, or null for NaN and infinities."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def hourly_series(raw: DataFrame) -> DataFrame:
+    """A row for every hour between an engine's first and last reading.
+
+    Metrics are hourly means of finite values.  An hour without any takes the
+    value on the straight line between the nearest hours on both sides that have
+    one, and ``filled`` names the metrics concerned; with one side only it stays
+    null.  Readings are reduced to hours first, so what is ordered per engine
+    grows with its lifetime, not with its readings.
+    """
+    keys = ("factory_id", "engine_id")
+    hourly = raw.where("timestamp is not null").groupBy(*keys, F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count("*").alias("readings"), *[F.avg(finite(F.col(m))).alias(m) for m in METRICS])
+    forward, backward = (Window.partitionBy(*keys).orderBy(o) for o in (F.asc("hour"), F.desc("hour")))
+    hour = F.expr("interval 1 hour")
+    until = F.coalesce(F.lead("hour").over(forward) - hour, F.col("hour"))
+    every = hourly.withColumn("until", until).select(
+        *keys, "readings", *METRICS, F.posexplode(F.sequence("hour", "until", hour)).alias("gap", "hour"))
+    measured = every.select(*keys, "hour", F.when(F.col("gap") == 0, F.col("readings")).otherwise(0).alias("readings"),
+                            *[F.when(F.col("gap") == 0, F.col(m)).alias(m) for m in METRICS])
+
+    def known(metric: str) -> Column:
+        return F.when(F.col(metric).isNotNull(), F.struct(F.unix_seconds("hour").alias("at"), F.col(metric).alias("value")))
+
+    around = measured.select("*", *[F.last(known(m), ignorenulls=True).over(order).alias(f"{side}_{m}")
+                                    for side, order in (("before", forward), ("after", backward)) for m in METRICS])
+
+    def between(metric: str) -> Column:
+        a, b = F.col(f"before_{metric}"), F.col(f"after_{metric}")
+        share = (F.unix_seconds("hour") - a["at"]) / (b["at"] - a["at"])
+        line = a["value"] * (1 - share) + b["value"] * share
+        low, high = F.least(a["value"], b["value"]), F.greatest(a["value"], b["value"])
+        return F.when(a.isNotNull() & b.isNotNull(), F.greatest(low, F.least(high, line)))  # rounding must not leave the range
+
+    filled = F.array_compact(F.array(*[F.when(F.col(m).isNull() & between(m).isNotNull(), m) for m in METRICS]))
+    return around.select(*keys, "hour", "readings", *[F.coalesce(m, F.when(F.col(m).isNull(), between(m))).alias(m) for m in METRICS],
+                         filled.alias("filled"))
+
+
+def metric_values(readings: DataFrame, *columns: str) -> DataFrame:
+    """A row (``metric``, ``value``) for each metric of each reading."""
+    each = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS])
+    return readings.select(*columns, F.inline(each))
+
+
+def metric_baselines(raw: DataFrame, min_values: int = 10) -> DataFrame:
+    """Mean and standard deviation of each engine's metrics over their finite
+    values; only metrics that vary and have at least ``min_values`` of them."""
+    values = metric_values(raw, "factory_id", "engine_id").withColumn("value", finite(F.col("value"))).where("value is not null")
+    return values.groupBy("factory_id", "engine_id", "metric").agg(
+        F.avg("value").alias("baseline_mean"), F.stddev_pop("value").alias("baseline_stddev"),
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"),
+    ).where((F.col("n") >= min_values) & (F.col("low") < F.col("high"))).drop("n", "low", "high")

@@ -11,6 +11,7 @@ from enginewatch.operators import history as H
 from enginewatch.operators import reconcile
 from enginewatch.sources import sinks
 from enginewatch.sources.tables import read_table
+from enginewatch.streaming import batches
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,24 +113,27 @@ def hourly_engine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hourly_rollup(raw(spark, tables_dir))
 
 
+def fill_hourly_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gapless hourly series of every engine, for charts and forecasts."""
+    return H.hourly_series(raw(spark, tables_dir))
+
+
 def backfill_windows_from_raw_history(spark: SparkSession, tables_dir: str,
                                       out_dir: str | None = None) -> DataFrame:
     """Rebuild 10 s window aggregates per factory and engine from the raw table
-    and add them to the aggregate table under ``out_dir``, partitioned by day.
+    and store them under ``out_dir``, replacing the days that they cover.
 
-    Windows already in the table are left as they are and not added again,
-    so a rerun adds nothing; nothing is deleted.
+    Each run writes its days anew and readers take the newest version of every
+    day.  A rerun thus adds no window and corrects those whose readings changed,
+    and readers of the older version are not disturbed.
     """
     aggs = H.backfill_windows(raw(spark, tables_dir))
-    out_dir = out_dir or session.fresh_dir(spark, "backfill")
-    path = f"{out_dir}/aggregates"
-    keys = ["factory_id", "engine_id", "window_id"]
+    table = f"{out_dir or session.fresh_dir(spark, 'backfill')}/aggregates"
     rows = aggs.withColumn("day", F.to_date("window_start"))
-    if session.path_exists(spark, path):
-        present = spark.read.parquet(path).select(*keys)
-        rows = rows.join(present, on=keys, how="left_anti")
-    rows.write.mode("append").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*aggs.columns)
+    batches.write_once(spark, rows, table, len(batches.committed_attempts(spark, table)), partition_by=("day",))
+    versions = batches.read(spark, table, schema=rows.schema)
+    newest = versions.groupBy("day").agg(F.max("batch").alias("batch"))
+    return versions.join(newest, ["day", "batch"]).select(*aggs.columns)
 
 
 def reconcile_aggregates_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

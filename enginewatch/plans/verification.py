@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,11 +78,11 @@ def route_by_factory(spark: SparkSession, messages: DataFrame, path: str) -> Non
     sinks.write_table(messages, path, partition_by=("topic",), mode="append")
 
 
-def new_lines(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """The rows whose line is not yet in the table at ``path``."""
+def new_lines(spark: SparkSession, rows: DataFrame, path: str, line: Sequence[str] = ("line_id",)) -> DataFrame:
+    """The rows whose line, known by the columns ``line``, is not yet in the table at ``path``."""
     if not session.path_exists(spark, path):
         return rows
-    return rows.join(spark.read.schema("line_id long").parquet(path), on="line_id", how="left_anti")
+    return rows.join(spark.read.schema(rows.select(*line).schema).parquet(path), on=list(line), how="left_anti")
 
 
 def verify_route_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -44,3 +44,16 @@ def stream_feed_text(spark: SparkSession, path: str, max_files_per_trigger: int
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").cast("binary").alias("line"),
     )
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """The non-empty lines of whole files (``file_id``, ``content``) as bytes.
+
+    Lines end at LF, CR or CRLF; ``line_no`` counts from 1, empty lines included,
+    and is the same in every run.  Latin-1 maps each byte to a character and back,
+    so invalid text survives.  Files differ much in length, hence the exchange.
+    """
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\r\n|\r|\n")
+    numbered = files.select("file_id", F.posexplode(lines).alias("at", "text")).where("text <> ''")
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return numbered.select("file_id", (F.col("at") + 1).alias("line_no"), F.encode("text", "ISO-8859-1").alias("line")).repartition(tasks)

@@ -52,9 +52,9 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df
 
 
-def read_public_key(spark: SparkSession, tables_dir: str) -> str:
+def read_public_key(spark: SparkSession, tables_dir: str, table: str = "key_pairs") -> str:
     """PEM of the trusted public key; the key table holds exactly one row."""
-    rows = read_table(spark, tables_dir, "key_pairs").select("public_pem").limit(2).collect()
+    rows = read_table(spark, tables_dir, table).select("public_pem").limit(2).collect()
     if len(rows) != 1:
         raise ValueError("the key table must hold exactly one key")
     return rows[0]["public_pem"]

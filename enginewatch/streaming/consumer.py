@@ -19,9 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enginewatch import session
 from enginewatch.config import ARRIVAL_ORDER, DEFAULT_TOPICS, METRICS, VIBRATION_ALARM
-from enginewatch.operators import decode
+from enginewatch.operators import decode, history
 from enginewatch.plans.consumer import RAW_COLUMNS, RAW_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA
-from enginewatch.sources.tables import table_path
+from enginewatch.sources import sinks
+from enginewatch.sources.tables import read_table, table_path
 from enginewatch.streaming import batches, sources
 
 
@@ -145,6 +146,22 @@ def stream_vibration_alerts(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{out_dir}/alerts")
 
 
+def stream_baseline_alerts(spark: SparkSession, tables_dir: str, z_min: float = 4.0, min_values: int = 10) -> DataFrame:
+    """Every metric of a live reading that is at least ``z_min`` standard
+    deviations off its engine's stored history, from all topics, appended
+    exactly once by the file sink.  The baselines are computed once per run."""
+    out_dir = session.fresh_dir(spark, "baseline-alerts")
+    baselines = sinks.stage(spark, history.metric_baselines(read_table(spark, tables_dir, "raw_history"), min_values), "baselines")
+    readings = decode.accepted_readings(topic_stream(spark, tables_dir, None))
+    values = history.metric_values(readings, "topic", "partition", "offset", "factory_id", "engine_id", "timestamp")
+    z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_stddev")
+    alerts = values.join(baselines, ["factory_id", "engine_id", "metric"]).withColumn("z", z).where(F.abs("z") >= z_min).select(
+        *values.columns, "baseline_mean", "baseline_stddev", "z")
+    (alerts.writeStream.format("parquet").option("path", f"{out_dir}/alerts")
+     .option("checkpointLocation", f"{out_dir}/_checkpoints/alerts").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(alerts.schema).parquet(f"{out_dir}/alerts")
+
+
 def acceptance(messages: DataFrame) -> DataFrame:
     return decode.decode_messages(messages).select(
         "topic", "msg_timestamp", F.col("reason").isNull().alias("ok")
