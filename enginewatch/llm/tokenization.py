@@ -15,23 +15,53 @@ from collections.abc import Iterator
 #: Pieces a worker remembers before it starts afresh (about 250 bytes each).
 REMEMBERED = 500_000
 
-#: Characters encoded together; bounds a worker's memory on long texts.
-SLICE_CHARS = 2_000_000
+#: Words of a text that are encoded before the memory is checked again.
+SLICE_WORDS = 200_000
+
+#: A Latin word and the punctuation behind it.
+_WORD = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+#: A line end within text, which is a token of its own or dropped.
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-def pieces_with_leading_space(text: str) -> list[str]:
-    """Pieces for byte-level vocabularies, whose tokens carry the space before
-    a word.  Runs of white space stay within one piece."""
-    words = _SINGLE_SPACE.split(text) if _SPACES.search(text) else text.split(" ")
-    return [words[0], *(" " + w for w in words[1:])]
+class Pieces(dict):
+    """Ids of the pieces met so far; a new piece is encoded when it is looked up.
 
+    Words with punctuation behind them, capitals and line ends are put together
+    from pieces that other texts have as well.  ``before`` is a space that stands
+    before each piece and counts as part of it; ``plain`` has pieces without it.
+    """
 
-def pieces_without_space(text: str) -> list[str]:
-    """Pieces for vocabularies that mark word ends and drop white space."""
-    return text.replace("\n", " ").split(" ")
+    def __init__(self, tokenizer, before: str = "", plain: Pieces | None = None):
+        super().__init__()
+        from tokenizers import pre_tokenizers
+
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.lowers = self.model.end_of_word_suffix is not None
+        in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.alphabet = str.maketrans({c: in_bytes(c)[0][0] for c in map(chr, range(256)) if c.isalpha()})
+        self.before, self.lead = before, in_bytes(before)[0][0] if before else ""
+        self.plain = self if plain is None else plain
+
+    def __missing__(self, piece: str) -> bytes:
+        if found := _WORD.fullmatch(piece):
+            word, marks = found.groups()
+            if marks:
+                ids = self[word] + self.plain[marks]
+            elif self.lowers and word != word.lower():
+                ids = self[word.lower()]
+            else:
+                ids = array("I", [t.id for t in self.model.tokenize(self.lead + word.translate(self.alphabet))]).tobytes()
+        elif found := _LINE_END.search(piece):
+            ids = self[piece[:found.start()]] + self.plain["\n"] + self.plain[piece[found.end():]]
+        else:
+            ids = array("I", self.tokenizer.encode_batch_fast([self.before + piece], add_special_tokens=False)[0].ids).tobytes()
+        self[piece] = ids
+        return ids
 
 
 class Encoder:
@@ -39,55 +69,31 @@ class Encoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.lowers = self.tokenizer.model.end_of_word_suffix is not None
-        self.pieces = pieces_without_space if self.lowers else pieces_with_leading_space
-        in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.alphabet = str.maketrans({c: in_bytes(c)[0][0] for c in map(chr, range(256)) if c.isalpha() or c in " .,"})
-        self.known: dict[str, bytes] = {}
+        self.first = Pieces(self.tokenizer)
+        self.later = self.first if self.first.lowers else Pieces(self.tokenizer, " ", self.first)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, in order."""
-        start = 0
-        while start < len(texts):
-            end, chars = start, 0
-            while end < len(texts) and (end == start or chars + len(texts[end]) <= SLICE_CHARS):
-                chars += len(texts[end])
-                end += 1
-            split = [self.pieces(t) for t in texts[start:end]]
-            self._learn(set().union(*split))
-            known = self.known.__getitem__
-            for words in split:
-                yield b"".join(map(known, words))
-            start = end
-
-    def _plain(self, piece: str) -> list[str] | None:
-        """The model's words for a Latin word, alone or before a comma or full
-        stop.  Other pieces need the tokenizer's own normalising and splitting."""
-        word = piece[1:] if piece[:1] == " " else piece
-        stop = word[-1:] if word[-1:] in (".", ",") else ""
-        word = word.removesuffix(stop)
-        if not word.isalpha() or max(word) > "\xff":
-            return None
-        head = piece.removesuffix(stop)
-        return [(head.lower() if self.lowers else head).translate(self.alphabet), *stop]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        model, mixed = self.tokenizer.model, []
-        for word in words:
-            if word in self.known:
-                continue
-            if plain := self._plain(word):
-                self.known[word] = array("I", [t.id for w in plain for t in model.tokenize(w)]).tobytes()
-            else:
-                mixed.append(word)
-        for word, encoded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            self.known[word] = array("I", encoded.ids).tobytes()
+        for text in texts:
+            first, *later = self._split(text)
+            parts = [self.first[first]]
+            for start in range(0, len(later), SLICE_WORDS):
+                if max(len(self.first), len(self.later)) > REMEMBERED:
+                    self.first.clear()
+                    self.later.clear()
+                parts.append(b"".join(map(self.later.__getitem__, later[start:start + SLICE_WORDS])))
+            yield b"".join(parts)
+
+    def _split(self, text: str) -> list[str]:
+        """Pieces between single spaces.  Byte-level vocabularies have tokens for
+        runs of white space, which stay within a piece; others drop white space."""
+        if self.first.lowers:
+            return text.replace("\n", " ").split(" ")
+        return _SINGLE_SPACE.split(text) if _SPACES.search(text) else text.split(" ")
 
 
 _ENCODERS: dict[int, Encoder] = {}
