@@ -124,3 +124,10 @@ def test_window_consumer_rerun_emits_nothing_twice(spark, tiny_tables):
     stream_windows.run_window_consumer(spark, tiny_tables, out)  # restart from checkpoint
     stream_windows.close_open_windows(spark, out)
     assert stream_windows.read_aggregates(spark, out).count() == n
+
+
+def test_a_consumer_stopped_in_mid_batch_resumes(spark, tiny_tables):
+    raw = stream_consumer.consumer_restart_resume(spark, tiny_tables)
+    key = ["topic", "partition", "offset"]
+    assert sorted(raw.select(*key).collect()) == sorted(consumer.accepted(spark, tiny_tables).select(*key).collect())
+    assert raw.select("id").distinct().count() == raw.count()
