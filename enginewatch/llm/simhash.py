@@ -146,9 +146,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
     """Group ``documents`` (``doc_id``, ``text``) by linked fingerprints.
 
     Returns a row per document: ``doc_id``, ``text_hash`` (tells rows apart that
-    share an id), ``fingerprint`` (long) and ``component_id``, the smallest
-    doc_id of its group.  Null and empty texts have fingerprint 0 and are
-    grouped like any other.  Copies are folded before the search.
+    share an id), ``fingerprint`` (long), ``component_id``, the smallest doc_id
+    of its group, and ``root``, a fingerprint that belongs to this group alone
+    (groups whose ids are null or repeated can share a component_id).  Null and
+    empty texts have fingerprint 0 and are grouped like any other.  Copies are
+    folded before the search.
     """
     spark = documents.sparkSession
     prints = sinks.stage(spark, documents.select(
@@ -158,14 +160,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
     rooted = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    groups = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def without_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Keep one document of each group, with all its columns: the one with the
     smallest id (of rows that share it, the one with the smallest text hash)."""
     groups = near_duplicates(documents, shingle, distance)
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
+    kept = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
     same = documents["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(documents["text"]) == kept["text_hash"])
     return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

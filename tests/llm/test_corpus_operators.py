@@ -105,11 +105,18 @@ def test_groups_equal_linking_all_pairs(spark):
 def test_one_document_of_each_group_stays(spark):
     table = documents(spark, near_copies() * 2)
     kept = simhash.without_near_duplicates(table)
-    groups = simhash.near_duplicates(kept).select("component_id").collect()
+    groups = simhash.near_duplicates(kept).select("root").collect()
     assert kept.columns == table.columns and len(groups) == len(set(groups)) > 10
+    assert len(groups) == simhash.near_duplicates(table).select("root").distinct().count()
     assert simhash.without_near_duplicates(table.limit(0)).count() == 0
 
 
+def test_unlike_texts_without_ids_of_their_own_stay(spark):
+    texts = [words_of(60, s) for s in range(12)]
+    table = spark.createDataFrame([(None if i % 2 else 7, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.text for r in simhash.without_near_duplicates(table.union(table)).collect()) == sorted(texts)
+
+
 def test_tree_finds_all_near_codes():
     codes = np.unique(np.random.default_rng(1).integers(0, 1 << 14, 700, dtype=np.uint64))
     tree = simhash.GrayTree(codes)
