@@ -25,6 +25,9 @@ WORD = re.compile(r"\w+")
 #: Letters of a word's beginning that count as a feature of their own.
 STEM = 5
 
+#: Occurrences that every feature is credited with before any text is seen.
+PRIOR = 10.0
+
 
 @lru_cache(maxsize=1 << 17)
 def word_features(word: str) -> tuple[int, ...]:
@@ -53,32 +56,45 @@ class SeverityModel(NamedTuple):
             yield pd.Series(above.sum(axis=1))
 
 
-def telling_features(rows: list[tuple[np.ndarray, int]], least_z: float, least_texts: int) -> np.ndarray:
-    """Features whose share of texts differs between grade 0 and the others by
-    ``least_z`` standard errors."""
-    graded = np.array([grade > 0 for _, grade in rows])
-    present = [np.unique(f) for f, _ in rows]
-    features, column = np.unique(np.concatenate(present), return_inverse=True)
-    owner = np.repeat(graded, [len(f) for f in present])
-    count = np.bincount(column, minlength=len(features))
-    high = np.bincount(column, owner, minlength=len(features))
-    n_high, n = max(1, graded.sum()), len(rows)
-    share, rest = high / n_high, (count - high) / max(1, n - n_high)
-    spread = np.sqrt(count / n * (1 - count / n) * (1 / n_high + 1 / max(1, n - n_high))) + 1e-12
-    return features[(np.abs(share - rest) >= least_z * spread) & (count >= least_texts)]
+class Occurrences:
+    """A matrix of texts by features: how often a text has the feature (several
+    words can share a beginning), times the feature's ``scale``."""
+
+    def __init__(self, texts: np.ndarray, features: np.ndarray, scale: np.ndarray, shape: tuple[int, int], by_text: bool = True):
+        self.texts, self.features, self.scale, self.shape, self.by_text = texts, features, scale, shape, by_text
+
+    @property
+    def T(self) -> Occurrences:
+        return Occurrences(self.texts, self.features, self.scale, self.shape[::-1], not self.by_text)
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        if self.by_text:
+            return np.bincount(self.texts, (self.scale * values)[self.features], self.shape[0])
+        return self.scale * np.bincount(self.features, values[self.texts], self.shape[0])
+
+
+def evidence(texts: np.ndarray, features: np.ndarray, high: np.ndarray, n_features: int) -> np.ndarray:
+    """How strongly each feature speaks for the texts marked ``high``: the log
+    ratio of its frequencies in these and the other texts.
+
+    Both counts start with ``PRIOR`` occurrences dealt out like the labelled
+    texts, so a feature counts for little while few texts have shown it.
+    """
+    share = high.mean()
+    in_high = np.bincount(features, high[texts], n_features)
+    in_low = np.bincount(features, ~high[texts], n_features)
+    return np.log((in_high + PRIOR * share) / share) - np.log((in_low + PRIOR * (1 - share)) / (1 - share))
 
 
-def fit_ordinal(counts: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(x: np.ndarray | Occurrences, grades: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds that maximise the likelihood of
-    P(grade > j) = sigmoid(score - threshold j), by accelerated gradient ascent
-    on features scaled to equal size."""
+    P(grade > j) = sigmoid(score - threshold j), less ``penalty`` times half the
+    squared weights, by accelerated gradient ascent."""
     n, levels = len(grades), np.arange(grades.max())
-    size = np.sqrt(np.square(counts).mean(axis=0)) + 1e-12
-    x = counts / size
     over = np.array([(grades > j).mean() for j in levels])
-    theta, w = np.log((1 - over) / over), np.zeros(x.shape[1], x.dtype)
+    theta, w = np.log((1 - over) / over), np.zeros(x.shape[1])
     last_w, last_theta = w, theta
-    direction = np.ones(x.shape[1], x.dtype)
+    direction = np.ones(x.shape[1])
     for _ in range(10):  # the largest curvature, by power iteration
         direction = x.T @ (x @ direction)
         direction /= np.linalg.norm(direction) + 1e-12
@@ -92,17 +108,16 @@ def fit_ordinal(counts: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, s
         slope_upper, slope_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         by_threshold = np.array([slope_lower[grades == j].sum() - slope_upper[grades == j + 1].sum() for j in levels])
         last_w, last_theta = w, theta
-        w = u + step * (x.T @ (slope_upper - slope_lower).astype(x.dtype) / n - penalty * u)
+        w = u + step * (x.T @ (slope_upper - slope_lower) / n - penalty * u)
         theta = np.sort(tau + step * by_threshold / n)
-    return w / size, theta
+    return w, theta
 
 
-def fit(documents: DataFrame, labels: DataFrame, grade: str, sample: int = 10_000,
-        least_z: float = 5.0, least_texts: int = 10) -> SeverityModel:
+def fit(documents: DataFrame, labels: DataFrame, grade: str, sample: int = 10_000) -> SeverityModel:
     """Learn from at most ``sample`` labelled documents, whose features are
-    gathered on the driver.  ``grade`` names the labels' column of grades
-    (0, 1, ...).  Without graded rows, or with a single grade, every text
-    gets severity 0."""
+    gathered on the driver.  All features take part, however rare.  ``grade``
+    names the labels' column of grades (0, 1, ...).  Without graded rows, or
+    with a single grade, every text gets severity 0."""
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([np.array([f for w in distinct_words(t) for f in word_features(w)], "<u4").tobytes() for t in texts])
@@ -112,12 +127,13 @@ def fit(documents: DataFrame, labels: DataFrame, grade: str, sample: int = 10_00
     present = sorted({label for _, label in rows})
     if len(present) < 2:
         return SeverityModel({}, [500.0])
-    kept = telling_features(rows, least_z, least_texts)
-    counts = np.zeros((len(rows), len(kept)), np.float32)
-    for i, (f, _) in enumerate(rows):
-        np.add.at(counts[i], np.searchsorted(kept, f[np.isin(f, kept)]), 1)
-    weights, thresholds = fit_ordinal(counts, np.searchsorted(present, [label for _, label in rows]))
-    return SeverityModel(dict(zip(kept.tolist(), weights.tolist())), thresholds.tolist())
+    grades = np.searchsorted(present, [label for _, label in rows])
+    texts = np.repeat(np.arange(len(rows)), [len(f) for f, _ in rows])
+    names, features = np.unique(np.concatenate([f for f, _ in rows]), return_inverse=True)
+    scale = evidence(texts, features, grades > 0, len(names))
+    x = Occurrences(texts, features, scale, (len(rows), len(names)))
+    weights, thresholds = fit_ordinal(x, grades, penalty=1 / len(rows), steps=150)
+    return SeverityModel(dict(zip(names.tolist(), (weights * scale).tolist())), thresholds.tolist())
 
 
 def severity(model: SeverityModel, text: Column) -> Column:
