@@ -23,19 +23,25 @@ from enginewatch.llm.labelled import labelled_sample
 
 _RUN = re.compile(r"(.)\1+")
 
+#: Characters beyond which a word is read in pieces: text without spaces is one long word.
+LONG_WORD = 40
+
+#: Pieces of a long word: letters and digits with the marks that follow them.
+_PIECE = re.compile(rf"\w{{1,{LONG_WORD}}}\W{{0,{LONG_WORD}}}|\W{{1,{LONG_WORD}}}")
+
 
 @lru_cache(maxsize=1 << 17)
 def shape(word: str) -> str:
     """``A`` for capitals, ``a`` for other letters, ``0`` for digits, other
     characters as they are, and runs of one kind shortened to one."""
-    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40])
+    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     return _RUN.sub(r"\1", kinds)
 
 
 def shape_ngrams(text: str | None) -> set[str | tuple[str, str]]:
     """Shapes, pairs of neighbouring shapes, and a mark for repeated words."""
     words = (text or "").split()
-    shapes = list(map(shape, words))
+    shapes = [shape(p) for w in words for p in ((w,) if len(w) <= LONG_WORD else _PIECE.findall(w))]
     found: set[str | tuple[str, str]] = {*shapes, *pairwise(shapes)}
     repeats = sum(a == b for a, b in pairwise(words))
     if repeats:
