@@ -28,8 +28,9 @@ MAX_SCREEN = 100_000
 
 
 def word_array(text: Column) -> Column:
-    """The words of a text; none for null."""
-    return F.coalesce(F.array_remove(F.split(text, SEPARATORS), ""), F.array().cast("array<string>"))
+    """The words of a text with A-Z lower-cased; none for null.  Other letters stay
+    as they are: how some of them are lower-cased depends on the text around."""
+    return F.coalesce(F.array_remove(F.split(ascii_lower(text), SEPARATORS), ""), F.array().cast("array<string>"))
 
 
 def gram_hashes(word_hashes: Column, size: int) -> Column:
@@ -40,7 +41,7 @@ def gram_hashes(word_hashes: Column, size: int) -> Column:
 
 def window_fingerprints(words: Column, window: int) -> Column:
     """For each run of ``window`` words its smallest k-gram hash (a run of k
-    words or fewer has one hash).  Words that differ in case alone hash alike."""
+    words or fewer has one hash)."""
     gram = min(GRAM, window)
     width = window - gram + 1
 
@@ -57,13 +58,13 @@ def window_fingerprints(words: Column, window: int) -> Column:
 
 def windows_at(words: Column, fingerprints: Column, window: int, keep=None) -> Column:
     """(at, length, fingerprint, words) of the runs whose fingerprint ``keep``
-    accepts, with A-Z lower-cased in the words."""
+    accepts."""
     found = F.transform(fingerprints, lambda f, i: F.struct(i.alias("at"), f.alias("fingerprint")))
     if keep is not None:
         found = F.filter(found, lambda x: keep(x["fingerprint"]))
     return F.transform(found, lambda x: F.struct(
         x["at"].alias("at"), F.lit(window).alias("length"), x["fingerprint"].alias("fingerprint"),
-        ascii_lower(F.array_join(F.slice(words, x["at"] + 1, window), " ")).alias("words")))
+        F.array_join(F.slice(words, x["at"] + 1, window), " ").alias("words")))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -71,12 +72,11 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     An item shorter than ``window`` is one window of its own length.
     """
-    items = (benchmark.select("item_id", word_array(F.col("text")).alias("w"),
-                              word_array(F.lower("text")).alias("lowered")).where(F.size("w") > 0))
+    items = benchmark.select("item_id", word_array(F.col("text")).alias("w")).where(F.size("w") > 0)
     runs = reduce(F.coalesce, [
-        F.when(F.size("w") == n, windows_at(F.col("w"), window_fingerprints(F.col("lowered"), n), n))
+        F.when(F.size("w") == n, windows_at(F.col("w"), window_fingerprints(F.col("w"), n), n))
         for n in range(1, window)
-    ] + [windows_at(F.col("w"), window_fingerprints(F.col("lowered"), window), window)])
+    ] + [windows_at(F.col("w"), window_fingerprints(F.col("w"), window), window)])
     return (items.select("item_id", F.explode(runs).alias("run")).select("item_id", "run.*")
             .groupBy("fingerprint", "length", "words").agg(F.collect_set("item_id").alias("items")))
 
@@ -100,11 +100,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         return F.struct(F.size(words).alias("n_words"), prints.alias("fingerprints"))
 
     def runs(words: Column) -> Column:
-        lowered = F.transform(words, lambda w: F.lower(w))
         return F.flatten(F.array(*[
-            windows_at(words, window_fingerprints(lowered, n), n, lambda f: F.array_contains("shared", f)) for n in lengths]))
+            windows_at(words, window_fingerprints(words, n), n, lambda f: F.array_contains("shared", f)) for n in lengths]))
 
-    screened = documents.select("doc_id", "text", bind(word_array(F.lower("text")), counted).alias("m"))
+    screened = documents.select("doc_id", "text", bind(word_array(F.col("text")), counted).alias("m"))
     few = wanted.select("fingerprint").distinct().count() <= MAX_SCREEN
     shared = F.array_intersect("m.fingerprints", known.scalar()) if few else F.array_distinct("m.fingerprints")
     screened = screened.select("doc_id", "text", "m.n_words", F.xxhash64("text").alias("text_hash"), shared.alias("shared")).select(

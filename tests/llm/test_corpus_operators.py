@@ -67,6 +67,12 @@ def test_contamination_equals_comparing_every_window(spark):
     assert sorted((r.n_words, r.n_hit, r["items"]) for r in got.collect()) == sorted(want)
 
 
+def test_copies_in_greek_capitals_are_found(spark):
+    text = ".".join(f"{a}{b}Σ" for a in "ΑΒΓΔΕ" for b in "ΖΗΘΙΚ")  # made-up words that end in a sigma
+    found = decontamination.contamination(documents(spark, [f"ΑΒ {text} ΑΒ"]), spark.createDataFrame([(1, text)], "item_id long, text string"))
+    assert [(r.n_words, r.n_hit) for r in found.collect()] == [(27, 25)]
+
+
 @pytest.mark.parametrize("bench", [[], [(1, None)]])
 def test_nothing_is_contaminated_by_an_empty_benchmark(spark, bench):
     table = documents(spark, ["a b c", None])
