@@ -1,7 +1,8 @@
 """Document fingerprints by order MinHash.
 
-The k-mers of a text (runs of ``k`` words) are numbered by occurrence and
-hashed, so repeats count.  The hash range is divided into bins; the two
+The k-mers of a text (runs of ``k`` words, or of characters where a script
+does not part words by spaces) are numbered by occurrence and hashed, so
+repeats count.  The hash range is divided into bins; the two
 smallest k-mers of each bin, kept in the order in which they stand in the
 text, are hashed together.  Two fingerprints thus agree on a bin only if the
 same k-mers come in the same order, which follows edit distance more closely
@@ -22,6 +23,12 @@ POSITION = (1 << POSITION_BITS) - 1
 #: 2 ** BIN_BITS bins.
 BIN_BITS = 6
 
+#: Characters of scripts that are written without spaces; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+#: Characters beyond which a run without spaces counts by characters in any script.
+LONG_RUN = 32
+
 
 def _keyed(value: Column, position: Column) -> Column:
     return value.bitwiseAND(~POSITION).bitwiseOR(position.bitwiseAND(POSITION))
@@ -35,6 +42,20 @@ def _bin(key: Column) -> Column:
     return F.shiftright(key, 64 - BIN_BITS)
 
 
+def _words(text: Column) -> Column:
+    """What k-mers are made of: words, and single characters where there are no spaces."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+
+    def is_long(word: Column) -> Column:
+        return F.length(word) > LONG_RUN
+
+    def cut(words: Column) -> Column:
+        parts = F.transform(words, lambda w: F.when(is_long(w), F.split(w, "")).otherwise(F.array(w)))
+        return F.when(F.exists(words, is_long), F.flatten(parts)).otherwise(words)
+
+    return bind(F.array_remove(F.split(spaced, r"\s+"), ""), cut)
+
+
 def _kmers(words: Column, k: int) -> Column:
     """A sort key for each run of ``k`` words; a shorter text is one run."""
     runs = positions(0, F.greatest(F.size(words) - (k - 1), F.least(F.size(words), F.lit(1))))
@@ -78,8 +99,7 @@ def fingerprint(text: Column, k: int = 2) -> Column:
     Equal texts have equal fingerprints; a null, empty or blank text has an
     empty one.
     """
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
-    return bind(words, lambda w: bind(F.sort_array(_kmers(w, k)),
+    return bind(_words(F.coalesce(text, F.lit(""))), lambda w: bind(F.sort_array(_kmers(w, k)),
                                       lambda keys: bind(F.sort_array(_numbered(keys)), _sketch)))
 
 

@@ -149,6 +149,15 @@ def test_fingerprints_follow_text_and_order(spark):
     assert longer > 0.9 > swapped and other < swapped
 
 
+def test_fingerprints_follow_text_without_spaces(spark):
+    draw = random.Random(4)
+    runs = ["".join(chr(draw.randrange(first, first + 80)) for _ in range(400)) for first in (0x4E00, 0x3041, 0x0E01, 0x0400)]
+    pairs = [(r, r[:200] + "x" + r[201:]) for r in runs] + [(r, r[::-1]) for r in runs]  # made-up letters
+    f = order_minhash.fingerprint
+    got = spark.createDataFrame(pairs, "a string, b string").select(order_minhash.likeness(f(F.col("a")), f(F.col("b")))).collect()
+    assert all(r[0] > 0.8 for r in got[:4]) and all(r[0] < 0.3 for r in got[4:])
+
+
 def test_listed_rules_and_url_parts(spark):
     urls = [None, "", "no scheme", "http://Www.Example.COM/en/a?x#y", "a://example.com/en/", "a://example.com/e", "x://com",
             "x://org/q?u=http://com/", "x://notexample.com/en/", "x://a.net/fr/", "x://a.net/FR/"]
