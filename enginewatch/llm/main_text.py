@@ -46,16 +46,39 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that hold the article by their meaning.
 ARTICLE = frozenset(("article", "main"))
 
+#: Elements that can stand in ``head``.
+HEAD_ELEMENTS = frozenset("base basefont bgsound link meta noscript script style template title".split())
+
+#: Marks an element with a furniture word inside a longer name, such as ``no-sidebar``.
+PART_OF_NAME = "part"
+
 #: Standard deviation of the smoothing, in lines.
 SPREAD = 1.0
 
 
+class Element:
+    """An element of a page, or the page itself."""
+
+    __slots__ = ("tag", "parent", "in_article", "in_link", "furniture", "named", "chars", "region")
+
+    def __init__(self, tag: str, parent: Element | None, names: list[str]):
+        self.tag, self.parent, self.chars, self.region = tag, parent, 0, 0
+        above = parent is not None
+        self.in_article = tag in ARTICLE or above and parent.in_article
+        self.in_link = tag == "a" or above and parent.in_link
+        self.furniture = above and parent.furniture or tag in FURNITURE or tag == "header" and not self.in_article
+        nameable = tag not in ("html", "body") and tag not in ARTICLE
+        self.named = nameable and any(w in FURNITURE_NAMES for n in names for w in re.split(r"[^a-z]+", n))
+        if self.named and not any(n in FURNITURE_NAMES for n in names):
+            self.named = PART_OF_NAME
+
+
 class Line:
-    __slots__ = ("text", "tags", "region", "in_article")
+    __slots__ = ("text", "tags", "region", "in_article", "linked")
 
     def __init__(self, region: int, in_article: bool):
         self.text: list[str] = []
-        self.tags, self.region, self.in_article = 1, region, in_article
+        self.tags, self.region, self.in_article, self.linked = 1, region, in_article, 0
 
 
 class PageLines(HTMLParser):
@@ -63,46 +86,88 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, furniture, region, in article
-        self.regions = 0
+        self.elements = [Element("", None, [])]
+        self.open = self.elements[:]
+        self.events: list[tuple[Element, str | None, Element | None]] = []  # element, text, where a tag leads
+        self.regions = [(0, "")]  # enclosing region, tag
         self.lines = [Line(0, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, furniture, region, article = self.open[-1] if self.open else ("", False, 0, False)
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        named = tag not in ("html", "body") and tag not in ARTICLE and bool(names & FURNITURE_NAMES)
-        furniture = furniture or tag in FURNITURE or named or (tag == "header" and not article)
-        article = article or tag in ARTICLE
-        if tag in REGIONS:
-            self.regions += 1
-            region = self.regions
+        if tag == "body" or tag not in HEAD_ELEMENTS and self.open[-1].tag == "head":
+            self._end_head()
+        names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
+        element = Element(tag, self.open[-1], names)
+        self.elements.append(element)
         if tag not in VOID:
-            self.open.append((tag, furniture, region, article))
-        if not furniture:
-            self._mark(tag)
+            self.open.append(element)
+        self.events.append((element, None, self.open[-1]))
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                furniture = self.open[depth][1]
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag == tag:
+                element = self.open[depth]
                 del self.open[depth:]
-                if not furniture:
-                    self._mark(tag)
+                self.events.append((element, None, self.open[-1]))
                 return
 
-    def _mark(self, tag: str) -> None:
+    def handle_data(self, data: str) -> None:
+        size = len(data.strip())
+        if size and self.open[-1].tag == "head":
+            self._end_head()
+        if not self.open[-1].furniture:
+            self.open[-1].chars += size
+            self.events.append((self.open[-1], data, None))
+
+    def _end_head(self) -> None:
+        """The end tag of ``head`` may be left out: whatever belongs to the body ends it."""
+        if any(e.tag == "head" for e in self.open):
+            self.handle_endtag("head")
+
+    def close(self) -> None:
+        super().close()
+        self._judge_names()
+        for element in self.elements[1:]:
+            element.furniture = element.furniture or element.parent.furniture or bool(element.named)
+            element.region = element.parent.region
+            if element.tag in REGIONS:
+                element.region = len(self.regions)
+                self.regions.append((element.parent.region, element.tag))
+        for element, text, context in self.events:
+            if element.furniture:
+                continue
+            if text is None:
+                self._mark(element.tag, context)
+            else:
+                self.lines[-1].text.append(text)
+                self.lines[-1].linked += len(text.strip()) * element.in_link
+
+    def _judge_names(self) -> None:
+        """Clear the names of elements that hold the page's content: most of its
+        text under a name like ``has-sidebar``, or its article.  Of several
+        articles those under the fewest names count, as comments and teasers can
+        be articles too."""
+        for element in reversed(self.elements[1:]):
+            element.parent.chars += element.chars
+        under, articles = {self.elements[0]: 0}, []
+        for element in self.elements[1:]:
+            if element.named == PART_OF_NAME and 2 * element.chars > self.elements[0].chars:
+                element.named = False
+            under[element] = under[element.parent] + bool(element.named)
+            if element.tag in ARTICLE and element.chars:
+                articles.append(element)
+        least = min((under[a] for a in articles), default=0)
+        for element in [a for a in articles if under[a] == least > 0]:
+            while element.parent and under[element]:
+                element.named, under[element], element = False, 0, element.parent
+
+    def _mark(self, tag: str, context: Element) -> None:
         if tag in BLOCKS:
-            _, _, region, article = self.open[-1] if self.open else ("", False, 0, False)
-            self.lines.append(Line(region, article))
+            self.lines.append(Line(context.region, context.in_article))
         else:
             self.lines[-1].tags += 1
             if tag in ("br", "td", "th"):
                 self.lines[-1].text.append(" ")
 
-    def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.lines[-1].text.append(data)
-
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
     reach = int(3 * SPREAD)
