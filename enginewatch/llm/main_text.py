@@ -3,8 +3,8 @@
 A page is read as a stream of parser events and laid out in lines, one per
 block element.  Lines rich in text and poor in tags are content: their ratios
 are smoothed by a Gaussian along the page and clustered by a threshold.  Page
-regions in which such lines prevail are then taken whole, so that short lines
-of an article stay.  Parts that name themselves as page furniture never count.
+regions in which such lines prevail are then taken whole, with the regions
+inside and between them, so that short lines of an article stay.  Parts that name themselves as page furniture never count.
 """
 
 from __future__ import annotations
@@ -198,7 +198,36 @@ def main_text(html: str | None) -> str:
         region[int(is_content)] += len(text)
     best = max(chars, key=lambda r: chars[r][1])
     kept = {r for r, (other, main) in chars.items() if main > other} | {best}
-    return "\n\n".join(text for line, text in lines if (0 if line.in_article else line.region) in kept)
+    if lines[0][0].in_article:
+        return "\n\n".join(text for _, text in lines)
+    parts = article_parts(page.regions, [line for line, _ in lines], kept)
+    return "\n\n".join(text for (_, text), part in zip(lines, parts) if part)
+
+
+def article_parts(regions: list[tuple[int, str]], lines: list[Line], kept: set[int]) -> list[bool]:
+    """Which lines belong to the article, given the regions ``kept`` for their own text.
+
+    Whatever stands inside such a region or between two of them belongs to it,
+    and so do the neighbours of a kept ``section``; lists of links do not,
+    except for cells of a table within the text.
+    """
+    hosts = kept | {regions[r][0] for r in kept if regions[r][1] == "section"}
+    inside = [False]
+    for parent, _ in regions[1:]:
+        inside.append(inside[parent] or parent in hosts)
+    size: dict[int, list[int]] = {}
+    for line in lines:
+        total = size.setdefault(line.region, [0, 0])
+        total[0] += sum(len(t.strip()) for t in line.text)
+        total[1] += line.linked
+    places = [i for i, line in enumerate(lines) if line.region in kept]
+
+    def belongs(at: int, region: int) -> bool:
+        links = 2 * size[region][1] > size[region][0]
+        return (region in kept or inside[region] and (not links or regions[region][1] == "td")
+                or places[0] < at < places[-1] and not links)
+
+    return [belongs(i, line.region) for i, line in enumerate(lines)]
 
 
 def extract_main_text(html: Column) -> Column:
