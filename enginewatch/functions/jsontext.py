@@ -16,19 +16,16 @@ from typing import Any
 _MISSING = object()
 
 
-def _reject_constant(name: str) -> Any:
-    raise ValueError(f"non-standard JSON constant {name}")
-
-
-def parse_line(raw: bytes | None, constants: bool = False) -> Any:
+def parse_line(raw: bytes | None) -> Any:
     """The JSON value of a UTF-8 line, or _MISSING when it is not one.
 
-    Standard JSON only, unless ``constants`` admits NaN and Infinity.
+    NaN and Infinity are accepted, as senders that write JSON with Python may
+    sign them.
     """
     if raw is None:
         return _MISSING
     try:
-        return json.loads(bytes(raw).decode("utf-8"), parse_constant=None if constants else _reject_constant)
+        return json.loads(bytes(raw).decode("utf-8"))
     except (UnicodeDecodeError, ValueError, RecursionError):
         return _MISSING
 

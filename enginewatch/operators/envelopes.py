@@ -43,8 +43,8 @@ def _encodable(text: str) -> bool:
     return True
 
 
-def _examine(raw, constants: bool = False) -> dict:
-    value = jsontext.parse_line(raw, constants)
+def _examine(raw) -> dict:
+    value = jsontext.parse_line(raw)
     if jsontext.is_missing(value) or not isinstance(value, dict):
         return {"parsed": False, "has_data": None, "has_signature": None, "data_json": None,
                 "signature": None, "signature_is_text": None, "complete": False,
@@ -72,18 +72,16 @@ def examine_lines(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_examine(raw) for raw in lines], columns=ENVELOPE.fieldNames())
 
 
-@pandas_udf(ENVELOPE)
-def examine_lenient_lines(lines: pd.Series) -> pd.DataFrame:
-    """``examine_lines`` for senders whose JSON may hold NaN and Infinity."""
-    return pd.DataFrame([_examine(raw, constants=True) for raw in lines], columns=ENVELOPE.fieldNames())
-
-
 @pandas_udf(T.StringType())
-def standard_json(texts: pd.Series) -> pd.Series:
-    """JSON texts with null for NaN and Infinity."""
+def _without_constants(texts: pd.Series) -> pd.Series:
     return texts.map(jsontext.without_constants, na_action="ignore")
 
 
+def standard_json(payload: Column) -> Column:
+    """The payload with null for NaN and Infinity, which only Python's JSON has."""
+    return F.when(payload.rlike("NaN|Infinity"), _without_constants(payload)).otherwise(payload)
+
+
 def _verify_udf(public_pem: str):
     @pandas_udf(T.BooleanType())
     def verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -100,10 +98,9 @@ def _verify_udf(public_pem: str):
     return verify.asNondeterministic()
 
 
-def examine(lines: DataFrame, line_col: str = "line", constants: bool = False) -> DataFrame:
+def examine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-empty lines with the ``env`` struct of ``examine_lines``."""
-    udf = (examine_lenient_lines if constants else examine_lines).asNondeterministic()
-    return lines.where(F.length(F.col(line_col)) > 0).withColumn("env", udf(F.col(line_col)))
+    return lines.where(F.length(F.col(line_col)) > 0).withColumn("env", examine_lines.asNondeterministic()(F.col(line_col)))
 
 
 def parsed_envelopes(lines: DataFrame) -> DataFrame:
@@ -156,10 +153,10 @@ def with_verdict(examined: DataFrame, public_pem: str) -> DataFrame:
     return df.withColumn("outcome", outcome)
 
 
-def classify_lines(lines: DataFrame, public_pem: str, constants: bool = False) -> DataFrame:
+def classify_lines(lines: DataFrame, public_pem: str) -> DataFrame:
     """Every non-empty line with its verification outcome and the fields the
-    later steps need (topic, payload).  ``constants`` admits NaN and Infinity."""
-    judged = with_verdict(examine(lines, constants=constants), public_pem)
+    later steps need (topic, payload)."""
+    judged = with_verdict(examine(lines), public_pem)
     topic = F.when(F.col("outcome") == "valid", F.col("env.factory_id"))
     return judged.select(
         "*", topic.alias("topic"), F.col("env.data_json").alias("payload"),

@@ -22,9 +22,8 @@ def judge_lines(lines: DataFrame, public_pem: str) -> DataFrame:
     The signature decides first, then the reading's own checks, then the
     table's contract.
     """
-    judged = envelopes.classify_lines(lines, public_pem, constants=True)
-    standard = F.when(F.col("payload").rlike("NaN|Infinity"), envelopes.standard_json("payload")).otherwise(F.col("payload"))
-    parsed = judged.select(*LINE, "line", "outcome", F.when(F.col("outcome") == "valid", standard).alias("payload"))
+    judged = envelopes.classify_lines(lines, public_pem)
+    parsed = judged.select(*LINE, "line", "outcome", F.when(F.col("outcome") == "valid", envelopes.standard_json(F.col("payload"))).alias("payload"))
     parsed = parsed.select("*", F.inline(F.array(F.struct(R.parse_members(F.col("payload")).alias("members")))))
     parsed = parsed.select(*LINE, "line", "outcome", F.inline(F.array(F.struct(
         R.member_types(F.col("members")).alias("types"), R.extract(F.col("members")).alias("values")))))

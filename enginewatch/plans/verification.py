@@ -146,7 +146,7 @@ def verified_but_unstorable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed lines whose reading the consumer's checks would reject."""
     valid = valid_messages(classified(spark, tables_dir))
     parsed = valid.select("line_id", "topic", F.inline(F.array(F.struct(
-        R.parse_members(F.col("payload")).alias("_obj")))))
+        R.parse_members(envelopes.standard_json(F.col("payload"))).alias("_obj")))))
     examined = parsed.select("line_id", "topic", F.inline(F.array(F.struct(
         R.member_types(F.col("_obj")).alias("_schema"), R.extract(F.col("_obj")).alias("_vals")))))
     reason = R.reading_reason(F.col("_schema"), F.col("_vals"))

@@ -79,6 +79,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the filesystem that holds it (any Hadoop FS)."""
     jvm = spark.sparkContext._jvm

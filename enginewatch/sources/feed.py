@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from enginewatch import session
 
 
+#: What Spark's reader of whole files returns.
+WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Feed lines of every file below ``path``: line_id (unique, increasing
     in file and line order), landing_file, line_no (1-based within its
@@ -32,18 +36,15 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_feed_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed lines of files as they land (line numbers are not tracked on a
-    stream; each line keeps its file and its bytes)."""
+def stream_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole feed files as they land anywhere below ``path``: ``path``, ``landed_at`` (their
+    modification time) and ``content``.  ``lines_of_files`` splits them, so a line is
+    known by its file and number.  Files must be moved into place complete."""
     session.prepare(spark)
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("binaryFile").schema(WHOLE_FILE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(path).select(
-        F.col("_metadata.file_path").alias("landing_file"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").cast("binary").alias("line"),
-    )
+    return reader.load(path).select("path", F.col("modificationTime").alias("landed_at"), "content")
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:

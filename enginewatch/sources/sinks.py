@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from enginewatch import session
 
 
+#: Characters of a value that the name of its folder holds.
+FOLDER_NAME = 40
+
+
 def max_id(spark: SparkSession, path: str, id_col: str = "id") -> int:
     """Greatest stored id, or -1 for a missing or empty table."""
     if not session.path_exists(spark, path):
@@ -57,11 +61,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     ``partition_by``.
 
     The columns themselves stay in the data files: text read back from a folder
-    name loses leading zeros and empty values.  A partitioned table may have no
-    data file at all, so read it with a schema.
+    name loses leading zeros and empty values, and names hold the beginning of long
+    ones only.  A partitioned table may have no data file at all, so read it with a
+    schema.
     """
     folders = [f"by_{c}" for c in partition_by]
-    copies = df.withColumns({f: F.col(c) for f, c in zip(folders, partition_by)}) if folders else df
+    copies = df.withColumns({f: F.left(F.col(c).cast("string"), F.lit(FOLDER_NAME)) for f, c in zip(folders, partition_by)}) if folders else df
     writer = copies.write.mode(mode)
     (writer.partitionBy(*folders) if folders else writer).parquet(path)
 

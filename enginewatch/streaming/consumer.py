@@ -41,15 +41,16 @@ def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | N
     return df.repartition(spark.sparkContext.defaultParallelism)
 
 
-def store_messages(spark: SparkSession, messages: DataFrame, batch_id: int, out_dir: str) -> None:
+def store_messages(spark: SparkSession, messages: DataFrame, batch_id: int, out_dir: str,
+                   arrival: Sequence[str] = ARRIVAL_ORDER, reject_columns: Sequence[str] = REJECT_COLUMNS) -> None:
     """Decode a batch of messages once: accepted readings go to ``<out>/raw``
-    (ids increasing in arrival order, partitioned by factory and date), rejects
+    (ids increasing in order of ``arrival``, partitioned by factory and date), rejects
     with their reason to ``<out>/rejects``.  No lateness rule applies here."""
     decoded = decode.decode_messages(messages).persist()
     accepted = decoded.where(F.col("reason").isNull()).select(
-        *ARRIVAL_ORDER, *decode.READING_COLUMNS, F.to_date("timestamp").alias("date"))
-    batches.append_with_ids(spark, accepted, ARRIVAL_ORDER, f"{out_dir}/raw", batch_id, partition_by=("factory_id", "date"))
-    rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+        *arrival, *decode.READING_COLUMNS, F.to_date("timestamp").alias("date"))
+    batches.append_with_ids(spark, accepted, arrival, f"{out_dir}/raw", batch_id, partition_by=("factory_id", "date"))
+    rejects = decoded.where(F.col("reason").isNotNull()).select(*reject_columns)
     batches.write_once(spark, rejects, f"{out_dir}/rejects", batch_id, partition_by=("topic",))
     decoded.unpersist()
 

@@ -13,16 +13,17 @@ Every micro-batch
 * adds on-time readings to the windows that the batch before left open, and
   stores each window once its engine's clock has passed its end.
 
-Clocks and open windows are tables with a version per batch, so a batch costs
-the same however long the job has been running, and a busy engine's readings
-spread over many tasks.
+Clocks and open windows are kept as changes of batches, so a batch costs the same
+however long the job has been running and however many engines are idle, and a
+busy engine's readings spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,18 +31,15 @@ from enginewatch import session
 from enginewatch.config import (
     ARRIVAL_ORDER, DEFAULT_FACTORY, DEFAULT_TOPICS, LATENESS_SECONDS, METRICS, WINDOW_ORIGIN_EPOCH, WINDOW_SECONDS,
 )
-from enginewatch.operators import windows
-from enginewatch.plans.consumer import AGGREGATE_COLUMNS
+from enginewatch.operators import scans, windows
+from enginewatch.plans.consumer import AGGREGATE_COLUMNS, REJECT_COLUMNS
 from enginewatch.sources import sinks
 from enginewatch.streaming import batches
 from enginewatch.streaming.consumer import ARRIVAL, CURRENT_STATE, store_messages, topic_stream
+from enginewatch.streaming.state import KeyedState
 
 AVG = [f"avg_{m}" for m in METRICS]
-READINGS = f"{ARRIVAL}, {CURRENT_STATE}"
 CLOCKS = "engine_id string, newest timestamp"
-WINDOWS = ("engine_id string, window_id bigint, first struct<timestamp: timestamp, msg_timestamp: timestamp, "
-           "topic: string, partition: int, offset: bigint, factory_id: string>, readings bigint, "
-           + ", ".join(f"{m} double" for m in METRICS) + ", closed boolean")
 AGGREGATES = ("id bigint, factory_id string, engine_id string, window_id bigint, window_start timestamp, "
               "window_end timestamp, watermark timestamp, " + ", ".join(f"{a} double" for a in AVG) + ", batch_size int")
 
@@ -49,6 +47,36 @@ AGGREGATES = ("id bigint, factory_id string, engine_id string, window_id bigint,
 ARRIVALS_PER_TASK = 60
 
 
+class Arrival(NamedTuple):
+    """The order in which messages count as received.
+
+    ``segment`` numbers stretches of it that one task flags for an engine;
+    ``rejects`` are the columns kept of a message without a reading.
+    """
+
+    columns: tuple[str, ...]
+    schema: str
+    segment: Column
+    rejects: tuple[str, ...]
+
+
+def broker_order() -> Arrival:
+    """As the broker appended the messages."""
+    return Arrival(ARRIVAL_ORDER, ARRIVAL, scans.time_segment(F.col(ARRIVAL_ORDER[0]), ARRIVALS_PER_TASK), REJECT_COLUMNS)
+
+
+def clocks_of(spark: SparkSession, out_dir: str) -> KeyedState:
+    """The newest timestamp of each engine."""
+    return KeyedState(spark, f"{out_dir}/clocks", ["engine_id"], CLOCKS)
+
+
+def windows_of(spark: SparkSession, out_dir: str, arrival: Arrival) -> KeyedState:
+    """Windows as sums, until they are closed."""
+    schema = (f"engine_id string, window_id bigint, first struct<timestamp: timestamp, {arrival.schema}, factory_id: string>, "
+              "readings bigint, " + ", ".join(f"{m} double" for m in METRICS) + ", closed boolean")
+    return KeyedState(spark, f"{out_dir}/windows", ["engine_id", "window_id"], schema, live="not closed")
+
+
 def _means(state: DataFrame, length_s: int, origin_epoch: int) -> DataFrame:
     """Aggregate rows of windows kept as sums."""
     start, end = windows.window_bounds(F.col("window_id"), length_s, origin_epoch)
@@ -59,6 +87,43 @@ def _means(state: DataFrame, length_s: int, origin_epoch: int) -> DataFrame:
         F.col("readings").cast("int").alias("batch_size"))
 
 
+def consume_batch(spark: SparkSession, messages: DataFrame, batch_id: int, out_dir: str, arrival: Arrival,
+                  length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH, delay_s: int = LATENESS_SECONDS) -> None:
+    """Store a batch of messages and the windows that it closes.
+
+    Only engines with new readings are touched: without them neither an engine's
+    clock nor its windows can change.
+    """
+    clocks, open_windows = clocks_of(spark, out_dir), windows_of(spark, out_dir, arrival)
+    stored = f"{arrival.schema}, {CURRENT_STATE}"
+    store_messages(spark, messages, batch_id, out_dir, arrival.columns, arrival.rejects)
+    readings = batches.read_batch(spark, f"{out_dir}/raw", batch_id, stored)
+    before = clocks.before(batch_id)
+    flags = windows.flag_late(readings, delay_s=delay_s, arrival=arrival.columns, segment=arrival.segment, newest=before)
+    batches.write_once(spark, flags, f"{out_dir}/flags", batch_id, partition_by=("late",))
+    seen = readings.groupBy("engine_id").agg(F.max("timestamp").alias("latest")).join(before, "engine_id", "left")
+    clocks.change(batch_id, seen.select("engine_id", F.greatest("latest", "newest").alias("newest")))
+
+    on_time = batches.read_batch(spark, f"{out_dir}/flags", batch_id, f"{stored}, late boolean").where("not late")
+    added = on_time.select(
+        "engine_id", windows.window_number(F.col("timestamp"), length_s, origin_epoch).alias("window_id"),
+        F.struct("timestamp", *arrival.columns, "factory_id").alias("first"), F.lit(1).cast("long").alias("readings"), *METRICS)
+    waiting = open_windows.before(batch_id).drop("closed")
+    merged = added.union(waiting).groupBy("engine_id", "window_id").agg(
+        F.min("first").alias("first"), *[F.sum(c).alias(c) for c in ("readings", *METRICS)])
+    _, end = windows.window_bounds(F.col("window_id"), length_s, origin_epoch)
+    passed = end <= F.col("newest") - F.make_dt_interval(secs=F.lit(delay_s))
+    open_windows.change(batch_id, merged.join(clocks.changed(batch_id), "engine_id").withColumn("closed", passed))
+
+    closed = _means(open_windows.changed(batch_id).where("closed"), length_s, origin_epoch)
+    at_end = batches.read(spark, f"{out_dir}/aggregates_closed_at_end", schema=AGGREGATES)
+    last = at_end.agg(F.max("id")).first()[0]
+    if last is not None:  # the input had been declared finished, yet went on
+        closed = closed.join(at_end, ["engine_id", "window_id"], "left_anti")
+    batches.append_with_ids(spark, closed.select(*AGGREGATE_COLUMNS), ("window_id", "engine_id"), f"{out_dir}/aggregates",
+                            batch_id, least_id=0 if last is None else last + 1)
+
+
 def start_window_consumer(spark: SparkSession, messages: DataFrame, out_dir: str,
                           length_s: int = WINDOW_SECONDS, origin_epoch: int = WINDOW_ORIGIN_EPOCH,
                           delay_s: int = LATENESS_SECONDS, trigger: dict | None = None) -> StreamingQuery:
@@ -70,34 +135,7 @@ def start_window_consumer(spark: SparkSession, messages: DataFrame, out_dir: str
     with row ids).
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        store_messages(spark, batch, batch_id, out_dir)
-        readings = batches.read_batch(spark, f"{out_dir}/raw", batch_id, READINGS)
-        clocks = batches.read_batch(spark, f"{out_dir}/clocks", batch_id - 1, CLOCKS)
-        flags = windows.flag_late(readings, delay_s=delay_s, segment_s=ARRIVALS_PER_TASK, newest=clocks)
-        batches.write_once(spark, flags, f"{out_dir}/flags", batch_id, partition_by=("late",))
-        seen = readings.select("engine_id", F.col("timestamp").alias("newest")).union(clocks)
-        batches.write_once(spark, seen.groupBy("engine_id").agg(F.max("newest").alias("newest")), f"{out_dir}/clocks", batch_id)
-
-        on_time = batches.read_batch(spark, f"{out_dir}/flags", batch_id, f"{READINGS}, late boolean").where("not late")
-        added = on_time.select(
-            "engine_id", windows.window_number(F.col("timestamp"), length_s, origin_epoch).alias("window_id"),
-            F.struct("timestamp", *ARRIVAL_ORDER, "factory_id").alias("first"), F.lit(1).cast("long").alias("readings"), *METRICS)
-        waiting = batches.read_batch(spark, f"{out_dir}/windows", batch_id - 1, WINDOWS).where("not closed").drop("closed")
-        merged = added.union(waiting).groupBy("engine_id", "window_id").agg(
-            F.min("first").alias("first"), *[F.sum(c).alias(c) for c in ("readings", *METRICS)])
-        _, end = windows.window_bounds(F.col("window_id"), length_s, origin_epoch)
-        passed = end <= F.col("newest") - F.make_dt_interval(secs=F.lit(delay_s))
-        now = batches.read_batch(spark, f"{out_dir}/clocks", batch_id, CLOCKS)
-        batches.write_once(spark, merged.join(now, "engine_id").withColumn("closed", passed).drop("newest"),
-                           f"{out_dir}/windows", batch_id)
-
-        closed = _means(batches.read_batch(spark, f"{out_dir}/windows", batch_id, WINDOWS).where("closed"), length_s, origin_epoch)
-        at_end = batches.read(spark, f"{out_dir}/aggregates_closed_at_end", schema=AGGREGATES)
-        last = at_end.agg(F.max("id")).first()[0]
-        if last is not None:  # the input had been declared finished, yet went on
-            closed = closed.join(at_end, ["engine_id", "window_id"], "left_anti")
-        batches.append_with_ids(spark, closed.select(*AGGREGATE_COLUMNS), ("window_id", "engine_id"), f"{out_dir}/aggregates",
-                                batch_id, least_id=0 if last is None else last + 1)
+        consume_batch(spark, batch, batch_id, out_dir, broker_order(), length_s, origin_epoch, delay_s)
 
     return (messages.writeStream.foreachBatch(each)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/windows")
@@ -121,19 +159,19 @@ def run_window_consumer(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def close_open_windows(spark: SparkSession, out_dir: str, length_s: int = WINDOW_SECONDS,
-                       origin_epoch: int = WINDOW_ORIGIN_EPOCH) -> None:
+                       origin_epoch: int = WINDOW_ORIGIN_EPOCH, checkpoint: str = "windows", arrival: Arrival | None = None) -> None:
     """End of input: store the windows still open, once.
 
     They go to a table of their own under the last batch's number, so that a
     rerun finds them written."""
-    position = batches.last_committed_batch(spark, f"{out_dir}/_checkpoints/windows")
+    position = batches.last_committed_batch(spark, f"{out_dir}/_checkpoints/{checkpoint}")
     table = f"{out_dir}/aggregates_closed_at_end"
     if position is None or batches.committed(spark, table, position):
         return
     done = batches.read(spark, table, schema=AGGREGATES)
     last = done.agg(F.max("id")).first()[0]
     following = batches.read_batch(spark, f"{out_dir}/aggregates_next_id", position, "next_id long").first().next_id
-    waiting = batches.read_batch(spark, f"{out_dir}/windows", position, WINDOWS).where("not closed")
+    waiting = windows_of(spark, out_dir, arrival or broker_order()).after(position)
     rows = _means(waiting, length_s, origin_epoch).join(done, ["engine_id", "window_id"], "left_anti").select(*AGGREGATE_COLUMNS)
     start = max(following, 0 if last is None else last + 1)
     batches.write_once(spark, sinks.with_row_ids(rows, ("window_id", "engine_id"), start, spacing=rows.count()), table, position)

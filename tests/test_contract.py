@@ -33,19 +33,3 @@ def test_landed_files_keep_bytes(spark, tmp_path):
     assert sorted(by_file["a.jsonl"]) == [(1, b'{"x": 1}'), (2, b""), (3, b"\xff\xfe bad"), (4, b"last")]
     assert sorted(by_file["b.jsonl"]) == [(1, b"one"), (2, b"two")]
     assert len({r["line_id"] for r in rows}) == len(rows)
-
-
-def test_landed_files_as_a_stream(spark, tmp_path):
-    from enginewatch.sources.feed import stream_feed_text
-
-    # Made-up landed feed files.
-    land = tmp_path / "land"
-    land.mkdir()
-    (land / "a.jsonl").write_bytes(b'{"x": 1}\n\xff\n')
-    (land / "b.jsonl").write_bytes(b"one\n")
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    q = (stream_feed_text(spark, str(land), max_files_per_trigger=1).writeStream.format("parquet")
-         .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted(bytes(r["line"]) for r in spark.read.parquet(out).collect())
-    assert got == sorted([b'{"x": 1}', b"one", b"\xff"])

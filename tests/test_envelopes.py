@@ -7,6 +7,7 @@ import json
 
 import pyarrow.parquet as pq
 
+from enginewatch import session
 from enginewatch.functions import jsontext, rsapss
 from enginewatch.operators import envelopes, signing
 from enginewatch.plans import verification
@@ -144,3 +145,21 @@ def test_signed_readings_verify(spark, tiny_tables):
     df = lines_df(spark, [r["line"].encode() for r in signed])
     outcomes = {r["outcome"] for r in envelopes.classify_lines(df, keys["public_pem"]).collect()}
     assert outcomes == {"valid"}
+
+
+def test_python_numbers_parse_but_are_no_metrics(spark, tiny_tables):
+    """NaN and Infinity can be signed; a reading with such a metric can't be stored."""
+    keys = pq.read_table(f"{tiny_tables}/key_pairs.parquet").to_pylist()[0]
+    signer = rsapss.Signer(keys["private_pem"])
+    # Made-up readings.
+    reading = {"factory_id": "f", "engine_id": "e", "timestamp": "2026-06-01 00:00:01", "temp_air": 1.5, "temp_oil": 2,
+               "temp_exhaust": 3, "vibration": float("nan"), "pressure_1": 5, "pressure_2": 6, "rpm": 7}
+    payload = json.dumps(reading)
+    line = json.dumps({"data": reading, "signature": signer.sign_base64(payload.encode())})
+    row = envelopes.parsed_envelopes(lines_df(spark, [line.encode()])).first()
+    assert row["data_json"] == payload and "NaN" in payload
+    tables = session.fresh_dir(spark, "feed")
+    spark.createDataFrame([(1, "a", 1, line.encode())], "line_id long, landing_file string, line_no int, line binary").write.parquet(
+        f"{tables}/feed_lines.parquet")
+    spark.read.parquet(f"{tiny_tables}/key_pairs.parquet").write.parquet(f"{tables}/key_pairs.parquet")
+    assert [r.reason for r in verification.verified_but_unstorable(spark, tables).collect()] == ["bad_metric"]

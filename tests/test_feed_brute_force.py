@@ -34,13 +34,9 @@ def scales():
     return out
 
 
-def _no_constants(name):
-    raise ValueError(name)
-
-
 def parse(raw):
     try:
-        return json.loads(bytes(raw).decode("utf-8"), parse_constant=_no_constants)
+        return json.loads(bytes(raw).decode("utf-8"))
     except (UnicodeDecodeError, ValueError):
         return None
 
