@@ -82,7 +82,7 @@ def standard_json(payload: Column) -> Column:
     return F.when(payload.rlike("NaN|Infinity"), _without_constants(payload)).otherwise(payload)
 
 
-def _verify_udf(public_pem: str):
+def verify_udf(public_pem: str):
     @pandas_udf(T.BooleanType())
     def verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         verifier = Verifier(public_pem)
@@ -137,11 +137,18 @@ def with_verdict(examined: DataFrame, public_pem: str) -> DataFrame:
     text signature) and ``outcome``."""
     complete = F.col("env.complete")
     text_sig = F.col("env.signature_is_text")
-    verify = _verify_udf(public_pem)
+    verify = verify_udf(public_pem)
     checked = verify(
         F.when(complete & text_sig, F.col("env.data_json")),
         F.when(complete & text_sig, F.col("env.signature")),
     )
+    return with_outcome(examined, checked)
+
+
+def with_outcome(examined: DataFrame, checked: Column) -> DataFrame:
+    """Add ``valid_signature`` and ``outcome``, given the result of the signature check
+    (null where there was nothing to check)."""
+    complete = F.col("env.complete")
     df = examined.withColumn("valid_signature", F.when(complete, F.coalesce(checked, F.lit(False))))
     outcome = (
         F.when(~F.col("env.parsed"), F.lit("unparseable"))

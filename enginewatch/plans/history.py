@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from enginewatch import session
 from enginewatch.config import DEFAULT_TOPICS, VIBRATION_ALARM
 from enginewatch.operators import history as H
-from enginewatch.operators import reconcile
+from enginewatch.operators import reconcile, repair
 from enginewatch.sources import sinks
 from enginewatch.sources.tables import read_table
 from enginewatch.streaming import batches
@@ -142,3 +142,19 @@ def reconcile_aggregates_with_raw(spark: SparkSession, tables_dir: str) -> DataF
         raw(spark, tables_dir), read_table(spark, tables_dir, "window_history"),
         factories=DEFAULT_TOPICS,
     )
+
+
+def rebuild_aggregate_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the aggregate table: windows are recomputed per factory and engine where
+    the raw table has their readings and kept where it has not.
+
+    Writes the new table with ids in order of time, and to ``quarantine`` the
+    stored rows that break the table's contract, with the rule they break.
+    """
+    out_dir = out_dir or session.fresh_dir(spark, "rebuilt-aggregates")
+    kept, refused = repair.usable_windows(read_table(spark, tables_dir, "window_history"))
+    sinks.write_table(refused, f"{out_dir}/quarantine", partition_by=("violation",))
+    rebuilt = sinks.stage(spark, repair.rebuild_windows(raw(spark, tables_dir), kept), "rebuilt-windows")
+    hour = F.floor(F.col("window_id") / 360)
+    sinks.write_table(sinks.with_gapless_ids(rebuilt, ("window_id", "factory_id", "engine_id"), hour), f"{out_dir}/aggregates")
+    return spark.read.parquet(f"{out_dir}/aggregates")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,21 @@ def judge_lines(lines: DataFrame, public_pem: str) -> DataFrame:
     The signature decides first, then the reading's own checks, then the
     table's contract.
     """
-    judged = envelopes.classify_lines(lines, public_pem)
-    parsed = judged.select(*LINE, "line", "outcome", F.when(F.col("outcome") == "valid", envelopes.standard_json(F.col("payload"))).alias("payload"))
+    return judge_readings(envelopes.classify_lines(lines, public_pem))
+
+
+def judge_readings(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``judge_lines`` for lines whose signature has been judged (``outcome``,
+    ``payload``); the columns ``keep`` stay."""
+    kept = (*LINE, "line", *keep)
+    parsed = judged.select(*kept, "outcome", F.when(F.col("outcome") == "valid", envelopes.standard_json(F.col("payload"))).alias("payload"))
     parsed = parsed.select("*", F.inline(F.array(F.struct(R.parse_members(F.col("payload")).alias("members")))))
-    parsed = parsed.select(*LINE, "line", "outcome", F.inline(F.array(F.struct(
+    parsed = parsed.select(*kept, "outcome", F.inline(F.array(F.struct(
         R.member_types(F.col("members")).alias("types"), R.extract(F.col("members")).alias("values")))))
     reason = F.when(F.col("outcome") != "valid", F.col("outcome")).otherwise(R.reading_reason(F.col("types"), F.col("values")))
-    readings = parsed.select(*LINE, "line", reason.alias("reason"), *R.reading_columns(F.col("values")))
-    held = contract.enforce(readings, "raw", keep=(*LINE, "line", "reason"))
-    return held.select(*LINE, "line", F.coalesce("reason", "violation", F.lit("stored")).alias("outcome"), *decode.READING_COLUMNS)
+    readings = parsed.select(*kept, reason.alias("reason"), *R.reading_columns(F.col("values")))
+    held = contract.enforce(readings, "raw", keep=(*kept, "reason"))
+    return held.select(*kept, F.coalesce("reason", "violation", F.lit("stored")).alias("outcome"), *decode.READING_COLUMNS)
 
 
 def load_landed_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

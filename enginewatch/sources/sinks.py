@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enginewatch import session
@@ -42,6 +42,21 @@ def with_row_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str =
     return ordered.select(ids.alias(id_col), *df.columns)
 
 
+def with_gapless_ids(rows: DataFrame, order: Sequence[str], stretch: Column, start: int = 0, id_col: str = "id") -> DataFrame:
+    """Number rows from ``start`` in order, without gaps.
+
+    ``stretch`` numbers parts of the order, such as its hours.  Each part is sorted on its
+    own, and the counts of the parts before it say where its ids begin.  The rows
+    are read twice, so stage costly ones.
+    """
+    marked = rows.withColumn("_stretch", stretch)
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)  # over one row per part
+    firsts = marked.groupBy("_stretch").count().select("_stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+    place = F.row_number().over(Window.partitionBy("_stretch").orderBy(*order))
+    return marked.withColumn("_place", place).join(firsts, "_stretch").select(
+        (F.lit(start - 1) + F.col("_first") + F.col("_place")).cast("long").alias(id_col), *rows.columns)
+
+
 def append_with_ids(
     spark: SparkSession,
     df: DataFrame,
@@ -67,6 +82,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """
     folders = [f"by_{c}" for c in partition_by]
     copies = df.withColumns({f: F.left(F.col(c).cast("string"), F.lit(FOLDER_NAME)) for f, c in zip(folders, partition_by)}) if folders else df
+    if folders:  # few files of like size per folder, also for a value that most rows hold
+        copies = copies.hint("rebalance", *folders)
     writer = copies.write.mode(mode)
     (writer.partitionBy(*folders) if folders else writer).parquet(path)
 

@@ -128,10 +128,13 @@ def consumer_restart_resume(spark: SparkSession, tables_dir: str,
 
 
 def stream_vibration_alerts(spark: SparkSession, tables_dir: str,
-                            threshold: float = VIBRATION_ALARM) -> DataFrame:
+                            threshold: float = VIBRATION_ALARM, out_dir: str | None = None) -> DataFrame:
     """Every accepted reading at or above the vibration alarm, from all
-    topics, appended exactly once by the file sink."""
-    out_dir = session.fresh_dir(spark, "vibration-alerts")
+    topics, appended exactly once by the file sink.
+
+    Like the other streams below, a run with the same ``out_dir`` reads new messages only.
+    """
+    out_dir = out_dir or session.fresh_dir(spark, "vibration-alerts")
     readings = decode.accepted_readings(topic_stream(spark, tables_dir, None))
     alerts = readings.where(F.col("vibration") >= F.lit(threshold)).select(
         "topic", "partition", "offset", "factory_id", "engine_id", "timestamp", "vibration"
@@ -144,14 +147,15 @@ def stream_vibration_alerts(spark: SparkSession, tables_dir: str,
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{out_dir}/alerts")
 
 
-def stream_baseline_alerts(spark: SparkSession, tables_dir: str, z_min: float = 4.0, min_values: int = 10) -> DataFrame:
+def stream_baseline_alerts(spark: SparkSession, tables_dir: str, z_min: float = 4.0, min_values: int = 10,
+                           out_dir: str | None = None) -> DataFrame:
     """Every metric of a live reading that is at least ``z_min`` standard
     deviations off its engine's stored history, from all topics, appended
     exactly once by the file sink.  The baselines are computed once per run."""
-    out_dir = session.fresh_dir(spark, "baseline-alerts")
+    out_dir = out_dir or session.fresh_dir(spark, "baseline-alerts")
     baselines = sinks.stage(spark, history.metric_baselines(read_table(spark, tables_dir, "raw_history"), min_values), "baselines")
     readings = decode.accepted_readings(topic_stream(spark, tables_dir, None))
     values = history.metric_values(readings, "topic", "partition", "offset", "factory_id", "engine_id", "timestamp")
@@ -169,15 +173,15 @@ def acceptance(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60) -> DataFrame:
+def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60, out_dir: str | None = None) -> DataFrame:
     """Messages, accepted and rejected per topic and broker-time minute.
 
     A watermark on broker time closes each minute once, in append mode.
-    When the input is drained, the minutes still open are closed by one
+    When the input is drained, the minutes still open are counted by one
     final batch step over exactly those minutes (the ones ending after the
-    final watermark), so every minute is emitted once.
+    final watermark), so every minute is returned once.  A later run closes them.
     """
-    out_dir = session.fresh_dir(spark, "topic-traffic")
+    out_dir = out_dir or session.fresh_dir(spark, "topic-traffic")
     stream = topic_stream(spark, tables_dir, None)
     flagged = acceptance(stream)
     windowed = (
@@ -190,23 +194,19 @@ def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60
         .select("topic", F.col("w.start").alias("minute"), "messages", "accepted",
                 (F.col("messages") - F.col("accepted")).alias("rejected"))
     )
-    q = (
+    (
         windowed.writeStream.format("parquet").outputMode("append")
         .option("path", f"{out_dir}/traffic/closed_by_watermark")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/traffic")
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    q.awaitTermination()
-    emitted = spark.read.parquet(f"{out_dir}/traffic/closed_by_watermark")
+    emitted = spark.read.schema(windowed.schema).parquet(f"{out_dir}/traffic/closed_by_watermark")
     messages = spark.read.parquet(table_path(tables_dir, "broker_messages"))
-    progress = q.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    if watermark:
-        # Minutes ending after the watermark were not emitted by the stream.
-        mark = F.to_timestamp(F.lit(watermark), "yyyy-MM-dd'T'HH:mm:ss.SSSX")
-        open_after = mark - F.expr("INTERVAL 1 MINUTE")
-        messages = messages.where(F.col("msg_timestamp") > open_after)
+    newest = F.max("msg_timestamp") - F.make_dt_interval(mins=F.lit(1), secs=F.lit(int(delay_s)))
+    # The stream has closed every minute that ended before its clock, the newest time less the delay.
+    messages = messages.join(F.broadcast(messages.agg(newest.alias("open_after"))), F.col("msg_timestamp") > F.col("open_after"))
     remaining = (
         acceptance(messages)
         .withColumn("minute", F.date_trunc("minute", "msg_timestamp"))
@@ -215,27 +215,22 @@ def stream_topic_traffic(spark: SparkSession, tables_dir: str, delay_s: int = 60
         .withColumn("rejected", F.col("messages") - F.col("accepted"))
         .join(emitted.select("topic", "minute"), on=["topic", "minute"], how="left_anti")
     )
-    # The stream's folder is owned by its file sink (only files in the sink's
-    # log are part of it), so minutes closed at end of input get their own.
-    remaining.write.mode("errorifexists").parquet(f"{out_dir}/traffic/closed_at_end")
-    cols = ("topic", "minute", "messages", "accepted", "rejected")
-    return emitted.select(*cols).unionByName(
-        spark.read.parquet(f"{out_dir}/traffic/closed_at_end").select(*cols)
-    )
+    columns = ("topic", "minute", "messages", "accepted", "rejected")
+    return emitted.select(*columns).union(sinks.stage(spark, remaining.select(*columns), "open-minutes"))
 
 
 CURRENT_STATE = "factory_id string, engine_id string, timestamp timestamp, " + ", ".join(f"{m} double" for m in METRICS)
 ARRIVAL = "msg_timestamp timestamp, topic string, partition int, offset bigint"
 
 
-def stream_latest_reading_per_engine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_reading_per_engine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each factory engine's newest reading, kept current as messages arrive.
 
     Every batch merges its readings into the state table that the batch before
     left and writes the next one, with a row per factory and engine.  Readers
     take the newest; a late reading never replaces a newer one.
     """
-    out_dir = session.fresh_dir(spark, "latest-reading")
+    out_dir = out_dir or session.fresh_dir(spark, "latest-reading")
     table, schema = f"{out_dir}/current", f"{CURRENT_STATE}, {ARRIVAL}"
     columns = [*decode.READING_COLUMNS, *ARRIVAL_ORDER]
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from enginewatch.operators import contract
+from enginewatch.sources import sinks
 from enginewatch.sources.feed import read_feed_text
 
 
@@ -33,3 +36,11 @@ def test_landed_files_keep_bytes(spark, tmp_path):
     assert sorted(by_file["a.jsonl"]) == [(1, b'{"x": 1}'), (2, b""), (3, b"\xff\xfe bad"), (4, b"last")]
     assert sorted(by_file["b.jsonl"]) == [(1, b"one"), (2, b"two")]
     assert len({r["line_id"] for r in rows}) == len(rows)
+
+
+def test_folders_hold_few_files_and_ids_no_gaps(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 16).select(F.col("id").alias("n"), F.when(F.col("id") % 3 > 0, "hot").otherwise("cold").alias("kind"))
+    numbered = sinks.with_gapless_ids(rows, ["n"], F.floor(F.col("n") / 7000), start=5)
+    sinks.write_table(numbered, str(tmp_path / "t"), partition_by=("kind",))
+    assert [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "t").glob("by_kind=*")] == [1, 1]
+    assert spark.read.parquet(str(tmp_path / "t")).where("id = n + 5").count() == 50_000

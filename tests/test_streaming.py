@@ -131,3 +131,22 @@ def test_a_consumer_stopped_in_mid_batch_resumes(spark, tiny_tables):
     key = ["topic", "partition", "offset"]
     assert sorted(raw.select(*key).collect()) == sorted(consumer.accepted(spark, tiny_tables).select(*key).collect())
     assert raw.select("id").distinct().count() == raw.count()
+
+
+def test_alert_and_state_streams_resume(spark, tiny_tables):
+    """A second run reads only what is new, and nothing shows twice."""
+    log = spark.read.parquet(f"{tiny_tables}/broker_messages.parquet")
+    middle = log.approxQuantile("offset", [0.5], 0.01)[0]
+    tables = session.fresh_dir(spark, "log")
+    spark.read.parquet(f"{tiny_tables}/raw_history.parquet").write.parquet(f"{tables}/raw_history.parquet")
+    jobs = {f: session.fresh_dir(spark, f.__name__) for f in (
+        stream_consumer.stream_vibration_alerts, stream_consumer.stream_baseline_alerts,
+        stream_consumer.stream_latest_reading_per_engine, stream_consumer.stream_topic_traffic)}
+    for part in (log.where(F.col("offset") <= middle), log.where(F.col("offset") > middle)):
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/broker_messages.parquet")
+        got = {f: f(spark, tables, out_dir=out) for f, out in jobs.items()}
+    for job, out in jobs.items():
+        if job is not stream_consumer.stream_topic_traffic:  # its first half is too late for the second's clock
+            assert sorted(map(str, got[job].collect())) == sorted(map(str, job(spark, tiny_tables).collect()))
+        before = got[job].count()
+        assert job(spark, tables, out_dir=out).count() == before
