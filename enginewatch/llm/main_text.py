@@ -10,6 +10,7 @@ inside and between them, so that short lines of an article stay.  Parts that nam
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Elements that are never part of the main text.
 FURNITURE = frozenset("""
-    aside button canvas datalist dialog footer form head iframe input menu nav
+    aside button canvas datalist dialog footer head iframe input menu nav
     noscript object option script select style svg template textarea title
 """.split())
 
@@ -33,7 +34,10 @@ FURNITURE_NAMES = frozenset("""
 """.split())
 
 #: Elements that hold a region of the page.
-REGIONS = frozenset("article body div main section td".split())
+REGIONS = frozenset("article body div main section td th".split())
+
+#: Cells of a table.
+CELLS = ("td", "th")
 
 #: Elements that begin a new line.
 BLOCKS = REGIONS | frozenset("""
@@ -49,8 +53,10 @@ ARTICLE = frozenset(("article", "main"))
 #: Elements that can stand in ``head``.
 HEAD_ELEMENTS = frozenset("base basefont bgsound link meta noscript script style template title".split())
 
-#: Marks an element with a furniture word inside a longer name, such as ``no-sidebar``.
-PART_OF_NAME = "part"
+#: Marks an element that is furniture unless it holds most of the page: one with a
+#: furniture word inside a longer name, such as ``no-sidebar``, and a form, which
+#: some servers put around the whole page.
+UNLESS_LARGE = "unless large"
 
 #: Standard deviation of the smoothing, in lines.
 SPREAD = 1.0
@@ -69,8 +75,8 @@ class Element:
         self.furniture = above and parent.furniture or tag in FURNITURE or tag == "header" and not self.in_article
         nameable = tag not in ("html", "body") and tag not in ARTICLE
         self.named = nameable and any(w in FURNITURE_NAMES for n in names for w in re.split(r"[^a-z]+", n))
-        if self.named and not any(n in FURNITURE_NAMES for n in names):
-            self.named = PART_OF_NAME
+        if (self.named or tag == "form") and not any(n in FURNITURE_NAMES for n in names):
+            self.named = UNLESS_LARGE
 
 
 class Line:
@@ -88,6 +94,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("", None, [])]
         self.open = self.elements[:]
+        self.open_tags = Counter()  # most end tags without an element are told at once
         self.events: list[tuple[Element, str | None, Element | None]] = []  # element, text, where a tag leads
         self.regions = [(0, "")]  # enclosing region, tag
         self.lines = [Line(0, False)]
@@ -100,15 +107,16 @@ class PageLines(HTMLParser):
         self.elements.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.open_tags[tag] += 1
         self.events.append((element, None, self.open[-1]))
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                element = self.open[depth]
-                del self.open[depth:]
-                self.events.append((element, None, self.open[-1]))
-                return
+        if self.open_tags[tag]:
+            element = None
+            while element is None or element.tag != tag:  # elements within it end as well
+                element = self.open.pop()
+                self.open_tags[element.tag] -= 1
+            self.events.append((element, None, self.open[-1]))
 
     def handle_data(self, data: str) -> None:
         size = len(data.strip())
@@ -120,8 +128,7 @@ class PageLines(HTMLParser):
 
     def _end_head(self) -> None:
         """The end tag of ``head`` may be left out: whatever belongs to the body ends it."""
-        if any(e.tag == "head" for e in self.open):
-            self.handle_endtag("head")
+        self.handle_endtag("head")
 
     def close(self) -> None:
         super().close()
@@ -143,14 +150,14 @@ class PageLines(HTMLParser):
 
     def _judge_names(self) -> None:
         """Clear the names of elements that hold the page's content: most of its
-        text under a name like ``has-sidebar``, or its article.  Of several
+        text in a form or under a name like ``has-sidebar``, or its article.  Of several
         articles those under the fewest names count, as comments and teasers can
         be articles too."""
         for element in reversed(self.elements[1:]):
             element.parent.chars += element.chars
         under, articles = {self.elements[0]: 0}, []
         for element in self.elements[1:]:
-            if element.named == PART_OF_NAME and 2 * element.chars > self.elements[0].chars:
+            if element.named == UNLESS_LARGE and 2 * element.chars > self.elements[0].chars:
                 element.named = False
             under[element] = under[element.parent] + bool(element.named)
             if element.tag in ARTICLE and element.chars:
@@ -165,7 +172,7 @@ class PageLines(HTMLParser):
             self.lines.append(Line(context.region, context.in_article))
         else:
             self.lines[-1].tags += 1
-            if tag in ("br", "td", "th"):
+            if tag == "br":
                 self.lines[-1].text.append(" ")
 
 
@@ -224,7 +231,7 @@ def article_parts(regions: list[tuple[int, str]], lines: list[Line], kept: set[i
 
     def belongs(at: int, region: int) -> bool:
         links = 2 * size[region][1] > size[region][0]
-        return (region in kept or inside[region] and (not links or regions[region][1] == "td")
+        return (region in kept or inside[region] and (not links or regions[region][1] in CELLS)
                 or places[0] < at < places[-1] and not links)
 
     return [belongs(i, line.region) for i, line in enumerate(lines)]

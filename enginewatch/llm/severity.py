@@ -22,6 +22,13 @@ from enginewatch.llm.labelled import labelled_sample
 
 WORD = re.compile(r"\w+")
 
+#: Runs of characters of scripts that are written without spaces: Thai, Lao, Burmese,
+#: Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+")
+
+#: Lengths of the pieces that count as words there.
+PIECES = (2, 3)
+
 #: Letters of a word's beginning that count as a feature of their own.
 STEM = 5
 
@@ -36,7 +43,12 @@ def word_features(word: str) -> tuple[int, ...]:
 
 
 def distinct_words(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+    """The words of a text; where no spaces part them, all pieces of two and three characters."""
+    lower = (text or "").lower()
+    words = set(WORD.findall(lower))
+    for run in UNSPACED.findall(lower):
+        words.update(run[i:i + n] for n in PIECES for i in range(len(run) - n + 1))
+    return words
 
 
 class SeverityModel(NamedTuple):
@@ -120,10 +132,18 @@ def fit(documents: DataFrame, labels: DataFrame, grade: str, sample: int = 10_00
     with a single grade, every text gets severity 0."""
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array([f for w in distinct_words(t) for f in word_features(w)], "<u4").tobytes() for t in texts])
+        return pd.Series([text_features(t).tobytes() for t in texts])
 
     found = labelled_sample(documents, labels, grade, sample).select(features("text"), "label").collect()
-    rows = [(np.frombuffer(f, "<u4"), label) for f, label in found]
+    return learn([(np.frombuffer(f, "<u4"), label) for f, label in found])
+
+
+def text_features(text: str | None) -> np.ndarray:
+    return np.array([f for w in distinct_words(text) for f in word_features(w)], "<u4")
+
+
+def learn(rows: list[tuple[np.ndarray, int]]) -> SeverityModel:
+    """The model of texts given by their features and grades."""
     present = sorted({label for _, label in rows})
     if len(present) < 2:
         return SeverityModel({}, [500.0])
