@@ -55,3 +55,11 @@ def conforming(df: DataFrame, table: str) -> DataFrame:
 
 def violations(df: DataFrame, table: str) -> DataFrame:
     return enforce(df, table).where(F.col("violation").isNotNull())
+
+
+def checked(df: DataFrame, table: str) -> DataFrame:
+    """The same columns in the table's types.  A row that breaks the contract fails the
+    write, as its insert into a database would."""
+    held = enforce(df, table, keep=[c for c in df.columns if c not in TABLES[table]])
+    failure = F.raise_error(F.concat(F.lit(f"{table} table: "), "violation"))
+    return held.withColumn("engine_id", F.when(F.col("violation").isNull(), F.col("engine_id")).otherwise(failure)).select(*df.columns)

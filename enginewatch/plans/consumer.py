@@ -21,7 +21,7 @@ from enginewatch.config import (
     METRICS,
     WINDOW_ORIGIN_EPOCH,
 )
-from enginewatch.operators import decode, windows
+from enginewatch.operators import contract, decode, windows
 from enginewatch.sources import sinks
 from enginewatch.sources.tables import read_topics
 
@@ -67,7 +67,7 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
 
 def write_aggregates(spark: SparkSession, aggregates: DataFrame, path: str) -> None:
     """Append window aggregates with ids increasing in window order."""
-    sinks.append_with_ids(spark, aggregates.select(*AGGREGATE_COLUMNS), path,
+    sinks.append_with_ids(spark, contract.checked(aggregates.select(*AGGREGATE_COLUMNS), "aggregate"), path,
                           order=("window_id", "engine_id"))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,22 +49,40 @@ def start_intake(spark: SparkSession, folder: str, out_dir: str, max_files: int
             .option("checkpointLocation", f"{out_dir}/_checkpoints/files").trigger(**(trigger or {"availableNow": True})).start())
 
 
-def publish_batch(spark: SparkSession, files: DataFrame, batch_id: int, public_pem: str, out_dir: str) -> None:
+class TooManyRejects(RuntimeError):
+    """More lines of a batch failed verification than the stream allows."""
+
+
+def publish_batch(spark: SparkSession, files: DataFrame, batch_id: int, public_pem: str, out_dir: str,
+                  max_reject_share: float = 1.0) -> None:
     """Verify the lines of ``files`` (``file_id``, ``content``) and write them, once, to
-    ``<out>/topics``: good ones as messages in their topic's folder, others as received."""
+    ``<out>/topics``: good ones as messages in their topic's folder, others as received.
+
+    The write itself counts the rejects.  Above ``max_reject_share`` of the lines, the
+    stream stops before it hands the batch on; starting it again accepts the batch.
+    """
     judged = envelopes.classify_lines(feed.lines_of_files(files), public_pem)
     is_valid = F.col("outcome") == "valid"
     message = envelopes.encode_message(envelopes.standard_json(F.col("payload")))
-    batches.write_once(spark, judged.select(
-        "file_id", "line_no", "outcome", "topic", F.when(is_valid, message).alias("value"), F.when(~is_valid, F.col("line")).alias("line")),
-        f"{out_dir}/topics", batch_id, partition_by=("outcome", "topic"))
+    counts = Observation()
+    rows = judged.select(
+        "file_id", "line_no", "outcome", "topic", F.when(is_valid, message).alias("value"), F.when(~is_valid, F.col("line")).alias("line")
+    ).observe(counts, F.count("*").alias("lines"), F.count_if(~is_valid).alias("rejects"))
+    if not batches.committed(spark, f"{out_dir}/topics", batch_id):
+        batches.write_once(spark, rows, f"{out_dir}/topics", batch_id, partition_by=("outcome", "topic"))
+        found = counts.get
+        if found["rejects"] > max_reject_share * found["lines"]:
+            raise TooManyRejects(f"batch {batch_id}: {found['rejects']} of {found['lines']} lines failed verification")
     chain.announce(spark, f"{out_dir}/topics", batch_id)
 
 
 def start_publisher(spark: SparkSession, files: DataFrame, public_pem: str, out_dir: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_reject_share: float = 1.0) -> StreamingQuery:
     """Verify and publish a stream of ``files``, which must arrive in order of ``file_id``."""
-    return (files.writeStream.foreachBatch(lambda batch, batch_id: publish_batch(spark, batch, batch_id, public_pem, out_dir))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(spark, batch, batch_id, public_pem, out_dir, max_reject_share)
+
+    return (files.writeStream.foreachBatch(each)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/topics").trigger(**(trigger or {"availableNow": True})).start())
 
 

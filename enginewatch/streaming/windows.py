@@ -31,7 +31,7 @@ from enginewatch import session
 from enginewatch.config import (
     ARRIVAL_ORDER, DEFAULT_FACTORY, DEFAULT_TOPICS, LATENESS_SECONDS, METRICS, WINDOW_ORIGIN_EPOCH, WINDOW_SECONDS,
 )
-from enginewatch.operators import scans, windows
+from enginewatch.operators import contract, scans, windows
 from enginewatch.plans.consumer import AGGREGATE_COLUMNS, REJECT_COLUMNS
 from enginewatch.sources import sinks
 from enginewatch.streaming import batches
@@ -78,13 +78,14 @@ def windows_of(spark: SparkSession, out_dir: str, arrival: Arrival) -> KeyedStat
 
 
 def _means(state: DataFrame, length_s: int, origin_epoch: int) -> DataFrame:
-    """Aggregate rows of windows kept as sums."""
+    """Aggregate rows of windows kept as sums, held to the aggregate table's contract."""
     start, end = windows.window_bounds(F.col("window_id"), length_s, origin_epoch)
-    return state.select(
+    rows = state.select(
         F.col("first.factory_id").alias("factory_id"), "engine_id", "window_id", start.alias("window_start"),
         end.alias("window_end"), windows.window_label(F.col("window_id")).alias("watermark"),
         *[(F.col(m) / F.col("readings")).alias(a) for m, a in zip(METRICS, AVG)],
         F.col("readings").cast("int").alias("batch_size"))
+    return contract.checked(rows, "aggregate")
 
 
 def consume_batch(spark: SparkSession, messages: DataFrame, batch_id: int, out_dir: str, arrival: Arrival,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from enginewatch.operators import contract
@@ -44,3 +45,10 @@ def test_folders_hold_few_files_and_ids_no_gaps(spark, tmp_path):
     sinks.write_table(numbered, str(tmp_path / "t"), partition_by=("kind",))
     assert [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "t").glob("by_kind=*")] == [1, 1]
     assert spark.read.parquet(str(tmp_path / "t")).where("id = n + 5").count() == 50_000
+
+
+def test_a_write_fails_on_a_broken_row(spark):
+    good, bad = (spark.createDataFrame([("f", e, 3)], "factory_id string, engine_id string, batch_size int") for e in ("e", "e" * 16))
+    assert contract.checked(good, "aggregate").collect() == good.collect()
+    with pytest.raises(Exception, match="long_engine_id"):
+        contract.checked(good.union(bad), "aggregate").collect()
