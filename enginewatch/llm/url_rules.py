@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enginewatch.llm.columns import ascii_lower
+from enginewatch.llm.groups import join_groups
+from enginewatch.sources import sinks
 
 #: The item that stands for the label "unwanted" among a URL's tokens.
 UNWANTED = "unwanted"
@@ -63,22 +65,43 @@ def url_tokens(url: Column) -> Column:
                     lambda t: ~t.endswith(":"))
 
 
+def merged_items(tokens: DataFrame, least_urls: float) -> DataFrame:
+    """The frequent tokens of each URL (``row``, ``token``), as ``row`` and ``item``.
+
+    Tokens that stand in exactly the same URLs say the same, so the first of them
+    speaks for all.  Otherwise the combinations to mine would double with each
+    segment of a path that many pages share.
+    """
+    mark = F.struct(F.count("*").alias("urls"), *[F.bit_xor(F.xxhash64(F.lit(i), "row")).alias(f"rows_{i}") for i in range(2)])
+    frequent = tokens.groupBy("token").agg(mark.alias("found_in")).where(F.col("found_in.urls") >= least_urls)
+    items = frequent.groupBy("found_in").agg(F.min("token").alias("token"))
+    return tokens.join(F.broadcast(items), "token").select("row", F.col("token").alias("item"))
+
+
 def mine_rules(labelled: DataFrame, min_urls: int = 20, min_support: float = 0.002, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations that mark unwanted URLs.
 
     Takes ``url`` and ``unwanted`` (boolean; null rows are ignored).  A rule
     needs ``min_urls`` URLs and the share ``min_support`` of all, and at least
     ``min_confidence`` of the URLs it fits must be unwanted.  A rule is dropped
-    when one with fewer of its tokens is as reliable.
+    when one with fewer of its tokens is as reliable.  The support bounds the number
+    of tokens that take part: the tokens of a URL on average, over ``min_support``.
     """
-    baskets = labelled.where("unwanted is not null").select(
-        F.when(F.col("unwanted"), F.array_append(url_tokens(F.col("url")), F.lit(UNWANTED)))
-        .otherwise(url_tokens(F.col("url"))).alias("items"))
-    total = baskets.count()
-    if total < min_urls:
+    urls = sinks.stage(labelled.sparkSession, labelled.where("unwanted is not null").select(
+        F.monotonically_increasing_id().alias("row"), "unwanted", url_tokens(F.col("url")).alias("tokens")), "labelled-urls")
+    total, unwanted = urls.agg(F.count("*"), F.count_if("unwanted")).first()
+    support = max(min_support, min_urls / max(total, 1))
+    if unwanted < support * total or not unwanted:
         return labelled.sparkSession.createDataFrame([], RULES)
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / total), minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", UNWANTED)).select("antecedent", "confidence", "support")
+    items = merged_items(urls.select("row", F.explode("tokens").alias("token")), support * total)
+    marks = urls.where("unwanted").select("row", F.lit(UNWANTED).alias("item"))
+    baskets = items.union(marks).groupBy("row").agg(F.collect_list("item").alias("items"))
+    # Rows without a frequent token are in no basket, which raises the share that a combination needs.
+    present = baskets.count()
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support * total / present), minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.array_contains("consequent", UNWANTED)).select(
+        "antecedent", "confidence", (F.col("support") * present / total).alias("support"))
+    rules = sinks.stage(labelled.sparkSession, rules, "url-rules")
     wider = rules.select(F.col("antecedent").alias("fewer"), F.col("confidence").alias("as_sure"))
     implied = (F.size("fewer") < F.size("antecedent")) & (F.size(F.array_except("fewer", "antecedent")) == 0) & (
         F.col("as_sure") >= F.col("confidence"))
@@ -87,17 +110,17 @@ def mine_rules(labelled: DataFrame, min_urls: int = 20, min_support: float = 0.0
     return rules.join(shared.select("antecedent").distinct(), "antecedent", "left_anti")
 
 
-def unwanted_token_sets(tokens: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``tokens`` sets that a mined rule fits, with the surest rule
-    (``rule``, ``confidence``)."""
-    sets = tokens.select("tokens").distinct()
+def judged_token_sets(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """The distinct ``tokens`` sets, each with its number of ``urls`` and the surest
+    mined rule that fits it (``mined_rule``; null for none)."""
+    sets = tokens.groupBy("tokens").agg(F.count("*").alias("urls"))
     frequency = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
     index = (rules.select("antecedent", "confidence", F.explode("antecedent").alias("token")).join(frequency, "token")
              .groupBy("antecedent", "confidence").agg(F.min_by("token", F.struct("count", "token")).alias("token")))
-    return (sets.withColumn("token", F.explode("tokens")).join(index, "token")
-            .where(F.size(F.array_except("antecedent", "tokens")) == 0)
-            .groupBy("tokens").agg(F.max(F.struct("confidence", "antecedent")).alias("best"))
-            .select("tokens", F.array_join("best.antecedent", " ").alias("mined_rule"), "best.confidence"))
+    fitting = (sets.withColumn("token", F.explode("tokens")).join(index, "token")
+               .where(F.size(F.array_except("antecedent", "tokens")) == 0)
+               .groupBy("tokens").agg(F.max(F.struct("confidence", "antecedent")).alias("best")))
+    return sets.join(fitting, "tokens", "left").select("tokens", "urls", F.array_join("best.antecedent", " ").alias("mined_rule"))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -108,15 +131,15 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     Pages without a readable URL have an empty host and path and are allowed.
     Existing columns of these names are replaced; repeated rows stay.
     """
-    added = ("host", "path", "rule", "verdict", "mined_rule", "tokens", "listed")
+    added = ("host", "path", "rule", "verdict", "mined_rule", "tokens", "listed", "urls")
     judged = pages.select(*[c for c in pages.columns if c not in added], host_of(F.col("url")).alias("host"),
                           path_of(F.col("url")).alias("path"), url_tokens(F.col("url")).alias("tokens"))
     choice = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(listed, key=lambda r: (len(r.host + r.path), r)):
         found = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
         choice = F.when(rule.fits(F.col("host"), F.col("path")), found).otherwise(choice)
-    fitting = unwanted_token_sets(judged, mined).drop("confidence")
-    return judged.withColumn("listed", choice).join(fitting, "tokens", "left").select(
+    sets = sinks.stage(pages.sparkSession, judged_token_sets(judged, mined), "url-token-sets")
+    return join_groups(judged.withColumn("listed", choice), sets, ["tokens"], "urls").select(
         *[c for c in judged.columns if c != "tokens"], "listed.rule",
         F.coalesce("listed.verdict", F.when(F.col("mined_rule").isNotNull(), "block").otherwise("allow")).alias("verdict"),
         "mined_rule")

@@ -3,6 +3,7 @@ against brute force on small made-up tables."""
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -44,6 +45,22 @@ def test_shuffle_is_uniform():
     assert np.allclose(draws.mean(axis=0), np.array(sent)[:, None] / 3, atol=0.35)
 
 
+def test_draws_follow_the_hypergeometric_law():
+    sizes, draw = np.array([60, 0, 25, 15]), np.random.default_rng(3)
+    got = np.array([sharding.draw_from_groups(sizes, 70, draw) for _ in range(20_000)])
+    want = draw.multivariate_hypergeometric(sizes, 70, size=20_000)
+    assert (got.sum(axis=1) == 70).all() and (got <= sizes).all() and (got >= 0).all()
+    for group in (0, 2, 3):
+        seen, known = (np.bincount(x[:, group], minlength=61) / len(x) for x in (got, want))
+        assert np.abs(seen - known).max() < 0.015
+
+
+def test_tables_beyond_a_billion_rows_are_dealt_out():
+    sent = [3 * 10**12 + 1, 7, 10**9, 0]
+    matrix = sharding.communication_matrix(sent, 40, seed=1)
+    assert matrix.sum(axis=1).tolist() == sent and np.ptp(matrix.sum(axis=0)) <= 1 and (matrix >= 0).all()
+
+
 def test_contamination_equals_comparing_every_window(spark):
     texts = [None, "", "!!", words_of(9, 1), words_of(400, 2, 3), words_of(50, 3), words_of(3000, 4), words_of(50, 3)]
     texts += [f"Start. {words_of(50, 3)[20:70].upper()}; end", "K l!m", "\u212a l m"]
@@ -180,3 +197,28 @@ def test_mined_rules_block_unseen_urls(spark):
     got = url_rules.judge_urls(pages, [], mined).collect()
     assert sorted((r.url or "", r.verdict) for r in got) == [
         ("", "allow"), ("z://news.org/win", "allow"), ("z://shop.org/doc", "allow"), ("z://shop.org/win/new", "block")]
+
+
+def test_copies_of_a_long_url_are_mined_in_time(spark):
+    """Made-up pages: all segments of the path stand in the same URLs."""
+    path = "/".join(f"part{chr(97 + i)}" for i in range(24))
+    rows = [(f"http://spam.net/{path}", True)] * 40 + [(f"http://good.org/{i}", i == 0) for i in range(60)] + [(None, None), (None, True)]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, unwanted boolean"))
+    assert [r.antecedent for r in mined.collect()] == [["host:net"]]
+    assert url_rules.mine_rules(spark.createDataFrame(rows[40:], "url string, unwanted boolean")).count() == 0
+
+
+def test_mined_rules_equal_counting_all_combinations(spark):
+    draw = random.Random(6)
+    urls = [[w for w in ("a", "b", "c", "d", "e") if draw.random() < 0.5] for _ in range(300)]
+    rows = [("x://h/" + "/".join(u), draw.random() < (0.9 if {"a", "c"} <= {*u} else 0.1)) for u in urls]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, unwanted boolean"))
+    sure = {}
+    for n in range(1, 6):
+        for combination in itertools.combinations("abcde", n):
+            found = [bad for u, (_, bad) in zip(urls, rows) if {*combination} <= {*u}]
+            if sum(found) >= 20 and sum(found) >= 0.6 * len(found):
+                sure[frozenset(f"path:{w}" for w in combination)] = sum(found) / len(found)
+    want = {c: s for c, s in sure.items() if not any(fewer < c and sure[fewer] >= s for fewer in sure)}
+    got = {frozenset(r.antecedent): r.confidence for r in mined.collect() if "host:h" not in r.antecedent}
+    assert got.keys() == want.keys() and all(abs(got[c] - want[c]) < 1e-9 for c in got) and want
