@@ -91,10 +91,10 @@ def fit_logit(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str, sample: int = 10_000,
-        least_texts: int = 3, cost: float = 0.1, rounds: int = 10) -> QualityModel:
+        cost: float = 0.1, rounds: int = 10) -> QualityModel:
     """Learn from at most ``sample`` labelled documents, whose n-grams are
-    gathered on the driver.  ``label`` names the labels' column (1: good, 0:
-    poor).  Labels of one kind alone give every text the score of that kind."""
+    gathered on the driver.  All n-grams take part, however rare.  ``label``
+    names the labels' column (1: good, 0: poor).  Labels of one kind alone give every text the score of that kind."""
     @F.pandas_udf("string")
     def ngrams(texts: pd.Series) -> pd.Series:
         return pd.Series([" ".join(g if isinstance(g, str) else "\x00".join(g) for g in shape_ngrams(t)) for t in texts])
@@ -113,7 +113,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, sample: int = 10_00
     in_good = np.bincount(flat, owner, minlength=len(column))
     in_poor = np.bincount(flat, ~owner, minlength=len(column))
     ratio = np.log((in_good + 1) / (in_good + 1).sum()) - np.log((in_poor + 1) / (in_poor + 1).sum())
-    scale = np.append(np.where(in_good + in_poor >= least_texts, ratio, 0.0), 1.0)
+    scale = np.append(ratio, 1.0)
     rows = [np.append(r[scale[r] != 0], len(column)) for r in rows]
     w = hinge_descent(rows, scale, np.where(good, 1.0, -1.0), cost, rounds) * scale
     slope, offset = fit_logit(np.array([w[r].sum() for r in rows]), good)
