@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from enginewatch.llm import tokenization
 
-#: Partly filled windows a task keeps; beyond it they are closed by cutting.
+#: Partly filled windows a task keeps.  Beyond it, those of the most common fill
+#: level are joined and cut: documents that would complete them don't come.
 MAX_OPEN = 4096
 
 #: Bytes of token ids in one batch of results.
@@ -72,8 +73,7 @@ class Packer:
         level = self.choose(piece.length)
         window = []
         if level:
-            window = self.open[level].pop()
-            self.levels[level] -= 1
+            window = self.take(level)
         window.append(piece)
         level += piece.length
         if level == self.size:
@@ -82,25 +82,41 @@ class Packer:
         self.open.setdefault(level, []).append(window)
         self.levels[level] += 1
         if self.levels.sum() > MAX_OPEN:
-            yield from self.close()
+            yield from self.relieve()
+
+    def take(self, level: int) -> list[Piece]:
+        self.levels[level] -= 1
+        return self.open[level].pop()
+
+    def relieve(self) -> Iterator[list[Piece]]:
+        """Close the windows of the most common level; what is left over stays open."""
+        common = np.argsort(-self.levels, kind="stable")
+        chosen = common[:1 if self.levels[common[0]] > 1 else 2]  # one window alone would stay as it is
+        for window in self.joined([self.take(h) for h in chosen.tolist() for _ in range(self.levels[h])]):
+            fill = sum(p.length for p in window)
+            if fill == self.size:
+                yield window
+            else:
+                self.open.setdefault(fill, []).append(window)
+                self.levels[fill] += 1
 
     def close(self) -> Iterator[list[Piece]]:
-        """Join the open windows end to end and cut them at full length; only
-        the last one stays short."""
+        """Join all open windows end to end; only the last one stays short."""
+        yield from self.joined([self.take(h) for h in range(self.size - 1, 0, -1) for _ in range(self.levels[h])])
+
+    def joined(self, windows: list[list[Piece]]) -> Iterator[list[Piece]]:
+        """The pieces of ``windows`` end to end, cut at full length."""
         window, room = [], self.size
-        for level in sorted(self.open, reverse=True):
-            for piece in (p for w in self.open[level] for p in w):
-                while piece.length >= room:
-                    head, piece = piece.cut(room)
-                    yield [*window, head]
-                    window, room = [], self.size
-                if piece.length:
-                    window.append(piece)
-                    room -= piece.length
+        for piece in (p for w in windows for p in w):
+            while piece.length >= room:
+                head, piece = piece.cut(room)
+                yield [*window, head]
+                window, room = [], self.size
+            if piece.length:
+                window.append(piece)
+                room -= piece.length
         if window:
             yield window
-        self.open.clear()
-        self.levels[:] = 0
 
 
 def pack(documents: DataFrame, definition: str, end_id: int, size: int = 1024) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from enginewatch import session
@@ -91,3 +91,24 @@ def test_placing_follows_the_least_sum_of_squares(lengths):
         fits = [0, *(h for h in range(1, 17 - length) if packer.levels[h])]
         assert after(packer.choose(length)) == min(map(after, fits))
         list(packer.add(packing.Piece(1, 0, length, bytes(4 * length))))
+
+
+@pytest.mark.parametrize("most_open", [3, 4096])
+@settings(suppress_health_check=[HealthCheck.function_scoped_fixture], deadline=None)
+@given(lengths=st.lists(st.integers(1, 40), max_size=80))
+def test_all_tokens_stay_when_many_windows_are_open(monkeypatch, most_open, lengths):
+    monkeypatch.setattr(packing, "MAX_OPEN", most_open)
+    packer, windows = packing.Packer(16), []
+    for i, n in enumerate(lengths):
+        windows += packer.add(packing.Piece(i, 0, n, np.arange(n, dtype="<u4").tobytes()))
+        assert packer.levels.sum() == sum(map(len, packer.open.values())) <= most_open
+    windows += packer.close()
+    fills = [sum(p.length for p in w) for w in windows]
+    assert all(f == 16 for f in fills[:-1]) and sum(fills) == sum(lengths) and not packer.levels.any()
+    pieces = sorted((p.doc_id, p.start, p.ids) for w in windows for p in w)
+    assert [b"".join(ids for d, _, ids in pieces if d == i) for i in range(len(lengths))] == [
+        np.arange(n, dtype="<u4").tobytes() for n in lengths]
+
+
+def test_no_documents_make_no_sequences(spark):
+    assert packing.pack(table(spark, []), definition(NAMES[1]), end_id=0).count() == 0
