@@ -18,7 +18,7 @@ from enginewatch import session
 from enginewatch.functions import readings as R
 from enginewatch.operators import envelopes, signing
 from enginewatch.sources import sinks
-from enginewatch.sources.tables import read_private_key, read_public_key, read_table, spread
+from enginewatch.sources.tables import read_private_key, read_public_key, read_table
 
 OUTCOMES = ("valid", "unparseable", "incomplete", "bad_signature", "unroutable")
 
@@ -99,16 +99,17 @@ def verify_route_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out_dir}/messages").select("line_id", "topic", "payload", "value")
 
 
+def signature_bytes(text: str | None) -> bytes | None:
+    """A signature as Python's lenient base64 decoder reads it; None if it cannot."""
+    try:
+        return None if text is None else base64.b64decode(text)
+    except (binascii.Error, ValueError, TypeError):
+        return None
+
+
 @pandas_udf(T.BinaryType())
 def decoded_signature(signatures: pd.Series) -> pd.Series:
-    """Signature bytes as Python's lenient base64 decoder reads them."""
-    out = []
-    for s in signatures:
-        try:
-            out.append(None if s is None else base64.b64decode(s))
-        except (binascii.Error, ValueError, TypeError):
-            out.append(None)
-    return pd.Series(out, dtype="object")
+    return pd.Series([signature_bytes(s) for s in signatures], dtype="object")
 
 
 def feed_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +156,12 @@ def verified_but_unstorable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sign_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sign every complete stored reading as a feed line and write the lines
-    as newline-delimited text."""
-    raw = spread(spark, read_table(spark, tables_dir, "raw_history"))
+    as newline-delimited text.
+
+    A signature costs milliseconds, so the readings are dealt out evenly however
+    the table is stored, in several parts per core.
+    """
+    raw = read_table(spark, tables_dir, "raw_history").repartition(4 * spark.sparkContext.defaultParallelism)
     signed = signing.sign_readings(raw, read_private_key(spark, tables_dir))
     out_dir = out_dir or session.fresh_dir(spark, "signed-feed")
     signed.write.mode("errorifexists").parquet(f"{out_dir}/signed")

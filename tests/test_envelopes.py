@@ -163,3 +163,17 @@ def test_python_numbers_parse_but_are_no_metrics(spark, tiny_tables):
         f"{tables}/feed_lines.parquet")
     spark.read.parquet(f"{tiny_tables}/key_pairs.parquet").write.parquet(f"{tables}/key_pairs.parquet")
     assert [r.reason for r in verification.verified_but_unstorable(spark, tables).collect()] == ["bad_metric"]
+
+
+def test_signatures_are_made_by_openssl(tiny_tables, monkeypatch):
+    """Python's own arithmetic takes several times as long and serves only where OpenSSL is missing."""
+    keys = pq.read_table(f"{tiny_tables}/key_pairs.parquet").to_pylist()[0]
+    verifier = rsapss.Verifier(keys["public_pem"])
+    with monkeypatch.context() as without:
+        without.setattr(rsapss, "_OPENSSL", None)
+        assert verifier.verify(b"reading", rsapss.Signer(keys["private_pem"]).sign(b"reading"))
+    monkeypatch.delattr(rsapss, "_pss_encode")
+    signer = rsapss.Signer(keys["private_pem"])
+    signatures = {signer.sign(b"reading") for _ in range(3)}
+    assert len(signatures) == 3 and all(verifier.verify(b"reading", s) for s in signatures)
+    assert not verifier.verify(b"another reading", signatures.pop())
