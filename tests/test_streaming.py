@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from enginewatch import session
 from enginewatch.plans import consumer
+from enginewatch.streaming import batches
 from enginewatch.streaming import consumer as stream_consumer
 from enginewatch.streaming import windows as stream_windows
 
@@ -150,3 +151,12 @@ def test_alert_and_state_streams_resume(spark, tiny_tables):
             assert sorted(map(str, got[job].collect())) == sorted(map(str, job(spark, tiny_tables).collect()))
         before = got[job].count()
         assert job(spark, tables, out_dir=out).count() == before
+
+
+def test_a_resumed_consumer_takes_the_remaining_files_at_once(spark, tiny_tables):
+    tables, out = session.fresh_dir(spark, "many-files"), session.fresh_dir(spark, "resumed")
+    spark.read.parquet(f"{tiny_tables}/broker_messages.parquet").repartition(6).write.parquet(f"{tables}/broker_messages.parquet")
+    raw = stream_consumer.consumer_restart_resume(spark, tables, out_dir=out)
+    key = ["topic", "partition", "offset"]
+    assert sorted(raw.select(*key).collect()) == sorted(consumer.accepted(spark, tiny_tables).select(*key).collect())
+    assert len(batches.committed_attempts(spark, f"{out}/raw")) == 2
