@@ -42,7 +42,7 @@ def period_sums(readings: DataFrame) -> DataFrame:
 
 def claim(spark: SparkSession, messages: DataFrame, table: str, run: int, run_at: dt.datetime) -> DataFrame:
     """The messages that belong to a run: appended before ``run_at`` and not taken
-    by an earlier run.
+    by an earlier run.  ``run_at`` is the time that the run's progress names.
 
     A message counts as taken if it was in the log when an earlier run looked and had a time
     before that run's.  The filter on plain columns reaches the scan, so old parts
@@ -64,8 +64,8 @@ def claim(spark: SparkSession, messages: DataFrame, table: str, run: int, run_at
     is_new = F.col("done").isNull() | (F.col("offset") > F.col("done"))
     if last_at is not None:
         is_new = is_new | (F.col("msg_timestamp") >= F.lit(last_at))
-    return unread.join(limits, ["topic", "partition"]).where(
-        is_new & (F.col("offset") <= F.col("through")) & (F.col("msg_timestamp") < F.col("run_at"))).select(*messages.columns)
+    return unread.where(F.col("msg_timestamp") < F.lit(run_at)).join(F.broadcast(limits), ["topic", "partition"]).where(
+        is_new & (F.col("offset") <= F.col("through"))).select(*messages.columns)
 
 
 def refresh_rollups(spark: SparkSession, messages: DataFrame, out_dir: str, run_at: dt.datetime) -> None:
@@ -75,7 +75,10 @@ def refresh_rollups(spark: SparkSession, messages: DataFrame, out_dir: str, run_
     run = 0 if done is None else done + 1
     if batches.committed(spark, progress, run):  # finish the run that failed midway first
         run_at = batches.read_batch(spark, progress, run, PROGRESS).agg(F.max("run_at")).first()[0] or run_at
-    added = period_sums(decode.accepted_readings(claim(spark, messages, progress, run, run_at)))
+    # What arrived in an hour lies close together in the log, so it is dealt out before it is decoded.
+    claimed = claim(spark, messages, progress, run, run_at).repartition(
+        4 * spark.sparkContext.defaultParallelism, "topic", "partition", "offset")
+    added = period_sums(decode.accepted_readings(claimed))
     before = rollups.before(run)
     totals = [(F.col(f"a.{c}") + F.coalesce(f"b.{c}", F.lit(0))).alias(c) for c in ("readings", *METRICS)]
     merged = added.alias("a").join(before.alias("b"), list(PERIOD), "left").select(

@@ -62,3 +62,17 @@ def test_runs_take_every_message_once(spark, tiny_tables, monkeypatch):
     rollups.refresh_rollups(spark, log, out, late)
     got = {k: v[:-2] for k, v in shown(rollups.read_rollups(spark, out)).items()}
     assert got == {k: v[:-2] for k, v in periods(decode.accepted_readings(log).collect()).items()}
+
+
+def test_messages_of_a_run_are_decoded_on_all_cores(spark, tiny_tables, monkeypatch):
+    """Also when they lie in one part of the log."""
+    log = spark.read.parquet(f"{tiny_tables}/broker_messages.parquet").coalesce(1)
+    parts, decoded = [], decode.accepted_readings
+
+    def watched(messages):
+        parts.append(messages.rdd.getNumPartitions())
+        return decoded(messages)
+
+    monkeypatch.setattr(decode, "accepted_readings", watched)
+    rollups.refresh_rollups(spark, log, session.fresh_dir(spark, "rollups"), dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc))
+    assert len(parts) == 1 and parts[0] >= spark.sparkContext.defaultParallelism
