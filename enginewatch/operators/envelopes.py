@@ -43,7 +43,8 @@ def _encodable(text: str) -> bool:
     return True
 
 
-def _examine(raw) -> dict:
+def examine_line(raw) -> dict:
+    """The fields of ``ENVELOPE`` for one line."""
     value = jsontext.parse_line(raw)
     if jsontext.is_missing(value) or not isinstance(value, dict):
         return {"parsed": False, "has_data": None, "has_signature": None, "data_json": None,
@@ -69,7 +70,7 @@ def _examine(raw) -> dict:
 def examine_lines(lines: pd.Series) -> pd.DataFrame:
     """Per line: parse result, member presence, canonical data text,
     signature text, completeness and the routing factory."""
-    return pd.DataFrame([_examine(raw) for raw in lines], columns=ENVELOPE.fieldNames())
+    return pd.DataFrame([examine_line(raw) for raw in lines], columns=ENVELOPE.fieldNames())
 
 
 @pandas_udf(T.StringType())

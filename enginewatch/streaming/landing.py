@@ -10,14 +10,17 @@ a batch looks only into the days that it holds itself.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql.streaming import StreamingQuery
 
 from enginewatch import session
 from enginewatch.operators import decode, envelopes
 from enginewatch.plans.landing import LINE, judge_readings
-from enginewatch.plans.verification import decoded_signature
+from enginewatch.plans.verification import signature_bytes
 from enginewatch.sources import feed
 from enginewatch.sources.tables import read_public_key, table_path
 from enginewatch.streaming import batches, sources
@@ -30,13 +33,25 @@ STORED = ("file_id bigint, line_no int, line binary, outcome string, first_file_
           "factory_id string, engine_id string, timestamp timestamp, temp_air double, temp_oil double, temp_exhaust double, "
           "vibration double, pressure_1 double, pressure_2 double, rpm double")
 
+#: Lines that a Python process holds at once.
+ARROW_ROWS = 1000
+
+
+@pandas_udf(T.StructType([*envelopes.ENVELOPE.fields, T.StructField("proof", T.BinaryType())]))
+def examine_signed_lines(lines: pd.Series) -> pd.DataFrame:
+    """``envelopes.examine_lines`` with the decoded signature (``proof``): a function
+    of its own for that would take another Python process per task."""
+    rows = [envelopes.examine_line(raw) for raw in lines]
+    proofs = [signature_bytes(r["signature"]) if r["complete"] and r["signature_is_text"] else None for r in rows]
+    return pd.DataFrame(rows, columns=envelopes.ENVELOPE.fieldNames()).assign(proof=pd.Series(proofs, dtype="object"))
+
 
 def examined_lines(files: DataFrame) -> DataFrame:
     """The lines of ``files`` with what was signed (``signed``; null if there is nothing to verify)."""
-    lines = envelopes.examine(feed.lines_of_files(files))
+    lines = feed.lines_of_files(files).withColumn("env", examine_signed_lines.asNondeterministic()(F.col("line")))
     can_verify = F.col("env.complete") & F.col("env.signature_is_text")
     lines = lines.select(*LINE, "line", "env", F.when(can_verify, F.col("env.signature")).alias("signature"))
-    proof = F.coalesce(decoded_signature(F.col("signature")), F.col("signature").cast("binary"))
+    proof = F.coalesce("env.proof", F.col("signature").cast("binary"))
     signed = F.sha2(F.concat(F.unhex(F.sha2("env.data_json", 256)), proof), 256)
     day = F.regexp_extract("env.data_json", r'"timestamp": "(\d{4}-\d{1,2}-\d{1,2})', 1)
     return lines.select(*LINE, "line", F.struct("env.parsed", "env.complete", "env.factory_id").alias("env"),
@@ -80,6 +95,7 @@ def land_batch(spark: SparkSession, files: DataFrame, batch_id: int, public_pem:
 
 def start_landing(spark: SparkSession, files: DataFrame, public_pem: str, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Land a stream of whole ``files`` (``file_id``, ``content``), which must arrive in order."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
     return (files.writeStream.foreachBatch(lambda batch, batch_id: land_batch(spark, batch, batch_id, public_pem, out_dir))
             .option("checkpointLocation", f"{out_dir}/_checkpoints/landing").trigger(**(trigger or {"availableNow": True})).start())
 
