@@ -84,12 +84,15 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
-    """Deal all documents at random into shards of equal row counts."""
+    """Deal all documents at random into shards of equal row counts.
+
+    Whole texts go to their shards; size and checksum are those of what arrived.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = read_corpus(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    rows = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
     return sharding.shuffle_to_shards(rows, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from enginewatch.sources import sinks
 
-#: Rows that one task numbers within a shard.
-ROWS_PER_RUN = 1_000_000
+#: Rows that one task sorts and numbers within a shard; they are whole, so few enough to fit its memory.
+ROWS_PER_RUN = 50_000
 
 
 #: Items that are drawn one by one.
@@ -64,8 +64,8 @@ def shuffle_to_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Existing columns of these names are replaced.  Rows count one by one:
     nulls, repeated rows and repeated keys need no care.  A run with the same
-    seed over the same input splits gives the same result.  Pass only the
-    columns that the shards need, as every row is exchanged.
+    seed over the same input splits gives the same result.  Every row is
+    exchanged with all its columns, so pass only those that the shards are to hold.
     """
     spark = rows.sparkSession
     payload = rows.select(F.struct(*[c for c in rows.columns if c not in ("shard", "slot")]).alias("row"))
@@ -78,7 +78,7 @@ def shuffle_to_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     bounds = spark.createDataFrame(
         [(sender, ends.tolist()) for (sender, _), ends in zip(counts, matrix.cumsum(axis=1))],
         "sender long, bounds array<long>")
-    exchanged = sent.join(bounds, "sender").select(
+    exchanged = sent.join(F.broadcast(bounds), "sender").select(
         "row", F.size(F.filter("bounds", lambda end: end <= F.col("position"))).alias("shard"),
         F.xxhash64(F.lit(seed), "sender", "position").alias("order"), "sender", "position")
 
@@ -90,5 +90,5 @@ def shuffle_to_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         "shard", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
     within = Window.partitionBy("shard", "run").orderBy("order", "sender", "position")
     return (exchanged.withColumn("rank", F.row_number().over(within))
-            .join(firsts, ["shard", "run"])
+            .join(F.broadcast(firsts), ["shard", "run"])
             .select("row.*", "shard", (F.col("first") + F.col("rank") - 1).alias("slot")))

@@ -75,6 +75,13 @@ def test_shards_name_size_and_checksum(spark, corpus):
     assert set(slots) == set(range(7)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_hold_whole_documents(spark, corpus, monkeypatch):
+    shuffle, dealt = jobs.sharding.shuffle_to_shards, []
+    monkeypatch.setattr(jobs.sharding, "shuffle_to_shards", lambda rows, shards: dealt.append(shuffle(rows, shards)) or dealt[0])
+    jobs.document_shards(spark, corpus, shards=7)
+    assert by_value((r.doc_id, r.text or "") for r in dealt[0].collect()) == by_value(documents(spark, corpus))
+
+
 def tokens(name: str, text: str, end: int) -> np.ndarray:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     return np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end], "<u4")
