@@ -111,20 +111,21 @@ def stream_message_rejects(spark: SparkSession, tables_dir: str,
 
 def consumer_restart_resume(spark: SparkSession, tables_dir: str,
                             topics: Sequence[str] = DEFAULT_TOPICS,
-                            out_dir: str | None = None, whole_batches: int = 0) -> DataFrame:
+                            out_dir: str | None = None, whole_batches: int = 0,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stop the raw consumer in the middle of a batch, then let it finish.
 
     It reads file by file and is stopped once ``whole_batches`` are done and the
     next has begun.  The second run repeats the batch that was cut off, so the
     raw table equals one uninterrupted run: no row twice, ids unique.  It takes
-    all other files at once, as each batch has its own sort and sends a sample for it to the driver.
+    ``max_files_per_trigger`` of the other files at a time, or all at once.
     """
     out_dir = out_dir or session.fresh_dir(spark, "consumer-restart")
     query = raw_consumer(spark, topic_stream(spark, tables_dir, topics, max_files_per_trigger=1), out_dir)
     while query.isActive and not session.path_exists(spark, f"{out_dir}/_checkpoints/raw/offsets/{whole_batches}"):
         time.sleep(0.05)
     query.stop()
-    run_raw_consumer(spark, tables_dir, out_dir, topics)
+    run_raw_consumer(spark, tables_dir, out_dir, topics, max_files_per_trigger)
     return read_raw(spark, out_dir)
 
 

@@ -42,7 +42,7 @@ def start_intake(spark: SparkSession, folder: str, out_dir: str, max_files: int
                  trigger: dict | None = None) -> StreamingQuery:
     """Take in whole files as they land below ``folder`` and number them (``<out>/files``)."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        batches.append_with_ids(spark, batch, ("landed_at", "path"), f"{out_dir}/files", batch_id)
+        batches.append_with_ids(spark, batch, ("landed_at", "path"), f"{out_dir}/files", batch_id, part_rows=100)  # whole files
         chain.announce(spark, f"{out_dir}/files", batch_id)
 
     return (feed.stream_feed_files(spark, folder, max_files).writeStream.foreachBatch(each)

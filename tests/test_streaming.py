@@ -160,3 +160,23 @@ def test_a_resumed_consumer_takes_the_remaining_files_at_once(spark, tiny_tables
     key = ["topic", "partition", "offset"]
     assert sorted(raw.select(*key).collect()) == sorted(consumer.accepted(spark, tiny_tables).select(*key).collect())
     assert len(batches.committed_attempts(spark, f"{out}/raw")) == 2
+
+
+def test_a_batch_is_numbered_in_as_many_parts_as_its_rows_need(spark, monkeypatch):
+    """Each part costs a sample that the driver gets, in every batch."""
+    number, plans = batches.sinks.with_row_ids, []
+
+    def watched(*args, **options):
+        numbered = number(*args, **options)
+        plans.append(numbered._jdf.queryExecution().executedPlan().toString())
+        return numbered
+
+    monkeypatch.setattr(batches.sinks, "with_row_ids", watched)
+    table = session.fresh_dir(spark, "numbered")
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("place"))
+    batches.append_with_ids(spark, rows, ["place"], table, 0)
+    batches.append_with_ids(spark, rows, ["place"], table, 1, part_rows=300)
+    assert "rangepartitioning" not in plans[0] and "rangepartitioning(place#" in plans[1]
+    stored = sorted((r.batch, r.id, r.place) for r in batches.read(spark, table).collect())
+    assert [r[2] for r in stored] == [*range(1000), *range(1000)]
+    assert [r[1] for r in stored[:1000]] == [*range(1000)] and len({r[1] for r in stored}) == 2000
